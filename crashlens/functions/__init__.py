@@ -1,0 +1 @@
+"""Column expressions shared by the crash jobs; all run JVM-side in generated code."""

@@ -34,3 +34,19 @@ def drop_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Dat
     """Rows of ``df`` whose ``on`` value has no match in ``keys`` (a NULL key is kept)."""
     on = [on] if isinstance(on, str) else list(on)
     return df.join(keys.select(*on), on, "left_anti")
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL (a NULL group is a group).
+
+    Spark plans ``<=>`` as an ordinary hash or sort-merge join key, so this
+    costs the same as a plain equi-join.  The right side's key columns are dropped.
+    """
+    keys = list(keys)
+    r = right.select(*(F.col(k).alias(f"_r_{k}") for k in keys),
+                     *(c for c in right.columns if c not in keys))
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*(f"_r_{k}" for k in keys))
