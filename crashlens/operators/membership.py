@@ -27,13 +27,13 @@ def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str], bound:
     right = keys.select(*on)
     if bound is not None and bound <= MAX_BROADCAST_ROWS:
         right = F.broadcast(right.limit(bound))
-    return df.join(right, on, "left_semi")
+    return df.join(right, on, "left_semi").select(*df.columns)
 
 
 def drop_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` value has no match in ``keys`` (a NULL key is kept)."""
     on = [on] if isinstance(on, str) else list(on)
-    return df.join(keys.select(*on), on, "left_anti")
+    return df.join(keys.select(*on), on, "left_anti").select(*df.columns)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
