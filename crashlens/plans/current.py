@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.operators.versions import first_versions, latest_versions
 from crashlens.schemas import CRASHES
@@ -63,13 +64,12 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
     the table as stored after the merge.
     """
     updates = conform(updates, CRASHES).withColumn("bucket", _bucket(buckets))
-    try:
-        existing = spark.read.parquet(table_path)
+    existing = _stored(spark, table_path)
+    if existing is None:
+        merged_input = updates
+    else:
         touched = updates.select("bucket").distinct()
-        base = existing.join(touched, "bucket", "left_semi")
-    except AnalysisException:
-        base = None
-    merged_input = updates if base is None else base.unionByName(updates)
+        merged_input = existing.join(touched, "bucket", "left_semi").unionByName(updates)
     merged = latest_versions(merged_input.drop("bucket"), "CRASH_ID", "AMEND_NBR").withColumn("bucket", _bucket(buckets))
     # Materialise before overwriting the folder the merge reads from.
     merged = merged.checkpoint()
@@ -78,8 +78,22 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
     return read_current_table(spark, table_path)
 
 
+_STORED_SCHEMA = T.StructType([*CRASHES.fields, T.StructField("bucket", T.IntegerType())])
+
+
+def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_STORED_SCHEMA).parquet(table_path)
+    except AnalysisException:  # no table written yet
+        return None
+
+
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path), CRASHES)
+    """The current-crash table as stored; empty when nothing has been merged yet."""
+    stored = _stored(spark, table_path)
+    if stored is None:
+        return spark.createDataFrame([], CRASHES)
+    return conform(stored, CRASHES)
 
 
 def crash_versions_current_job(spark: SparkSession, root: str) -> DataFrame:

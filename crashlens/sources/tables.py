@@ -24,16 +24,20 @@ def _typed(column: Column, source: T.DataType, target: T.DataType) -> Column:
     return column.try_cast(target)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, allow_missing: bool = False) -> DataFrame:
     """Select ``schema``'s columns by name and cast each to its declared type.
 
     Text that does not parse as the declared number becomes NULL rather than
-    failing the job (ANSI casts would throw on a dirty key).
+    failing the job (ANSI casts would throw on a dirty key).  A column absent
+    from ``df`` is an error unless ``allow_missing``, which reads it as NULL.
     """
     by_upper = {f.name.upper(): f for f in df.schema.fields}
     columns = []
     for field in schema.fields:
         src = by_upper.get(field.name.upper())
+        if src is None and allow_missing:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         if src is None:
             raise ValueError(f"missing column {field.name}; found {df.columns}")
         columns.append(_typed(F.col(f"`{src.name}`"), src.dataType, field.dataType).alias(field.name))

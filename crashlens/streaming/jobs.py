@@ -24,9 +24,14 @@ LATENESS_ALLOWANCE = "30 days"
 
 
 def arriving(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Stream of table ``table`` rows from Parquet files arriving in ``source_dir``."""
-    return (spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    """Stream of table ``table`` rows from Parquet files arriving in ``source_dir``.
+
+    Files are found in sub-folders too, and only the table's own columns are
+    kept: folder names of the form ``key=value`` never add partition columns.
+    """
+    schema = TABLES[table]
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(source_dir).select(*schema.fieldNames()))
 
 
 def run_available(query: StreamingQuery) -> None:
