@@ -48,10 +48,16 @@ def normal_vin(c: str | Column = "VIN") -> Column:
 
 
 def vin_check_digit(vin: Column) -> Column:
-    """The check digit ('0'-'9' or 'X') of a well-formed 17-character VIN."""
-    digits = F.translate(vin, VIN_LETTERS, VIN_LETTER_VALUES)
-    total = sum(F.substring(digits, i + 1, 1).cast("int") * w for i, w in enumerate(VIN_WEIGHTS) if w)
-    rem = total % 11
+    """The check digit ('0'-'9' or 'X') of a well-formed 17-character VIN.
+
+    The VIN is transliterated once, split into characters and weighted in one
+    pass, so the expression stays small even where Spark copies it into a
+    filter.
+    """
+    chars = F.split(F.translate(vin, VIN_LETTERS, VIN_LETTER_VALUES), "")
+    weights = F.array(*(F.lit(w) for w in VIN_WEIGHTS))
+    weighted = F.zip_with(chars, weights, lambda d, w: F.coalesce(d.try_cast("int"), F.lit(0)) * w)
+    rem = F.aggregate(weighted, F.lit(0), lambda acc, x: acc + x) % 11
     return F.when(rem == 10, F.lit("X")).otherwise(rem.cast("string"))
 
 

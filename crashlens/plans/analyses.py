@@ -3,8 +3,9 @@
 Every answer is a lazy DataFrame; single-number answers are one-row
 DataFrames so that callers decide when to run them.  Inputs are the loaded
 tables; where a question is defined over distinct unit or person rows the
-function deduplicates itself, and where the answer only depends on distinct
-keys (counts of distinct crashes, existence tests) it skips the whole-row
+function deduplicates itself (``deduplicate=False`` when the caller already
+holds distinct rows), and where the answer only depends on distinct keys
+(counts of distinct crashes, existence tests) it skips the whole-row
 deduplication, which gives the same result with a far smaller shuffle.
 """
 
@@ -17,6 +18,7 @@ from crashlens.operators.membership import drop_members, keep_members
 from crashlens.operators.ranking import arg_max, rank_band, top_k, top_per_group
 from crashlens.plans import relations as R
 from crashlens.schemas import UNIT_KEY
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 MAKES_RANK_FIRST, MAKES_RANK_LAST = 5, 15
@@ -46,9 +48,10 @@ def male_fatality_crashes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- charged two-wheelers
-def charged_two_wheelers(units: DataFrame, charges: DataFrame) -> DataFrame:
+def charged_two_wheelers(units: DataFrame, charges: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct motorcycle unit rows with at least one charge row on their unit key."""
-    bikes = units.where(F.upper("VEH_BODY_STYL_ID").isin(*R.MOTORCYCLE_STYLES)).distinct()
+    bikes = units.where(F.upper("VEH_BODY_STYL_ID").isin(*R.MOTORCYCLE_STYLES))
+    bikes = bikes.distinct() if deduplicate else bikes
     return _count(keep_members(bikes, charges, list(UNIT_KEY)), "unit_count")
 
 
@@ -80,9 +83,10 @@ def top_female_crash_state_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -------------------------------------------------------- makes by casualty rank
-def makes_by_casualty_rank(units: DataFrame, first: int = MAKES_RANK_FIRST, last: int = MAKES_RANK_LAST) -> DataFrame:
+def makes_by_casualty_rank(units: DataFrame, first: int = MAKES_RANK_FIRST, last: int = MAKES_RANK_LAST,
+                           deduplicate: bool = True) -> DataFrame:
     """Makes ranked ``first`` to ``last`` by injuries plus deaths, in rank order."""
-    return rank_band(R.casualties_by_make(units), first, last, "NO_OF_CASUALTIES", "VEH_MAKE_ID")
+    return rank_band(R.casualties_by_make(units, deduplicate), first, last, "NO_OF_CASUALTIES", "VEH_MAKE_ID")
 
 
 MAKES_BY_CASUALTY_RANK_SQL = f"""
@@ -97,9 +101,9 @@ def makes_by_casualty_rank_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------- top ethnicity by body style
-def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
+def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame, deduplicate: bool = True) -> DataFrame:
     """For each body style, the ethnicity with most unit-person pairs (ties ascending, NULL last)."""
-    counts = R.style_ethnicity_counts(persons, units)
+    counts = R.style_ethnicity_counts(persons, units, deduplicate)
     best = top_per_group(counts, "VEH_BODY_STYL_ID", "count", "PRSN_ETHNICITY_ID")
     return best.select("VEH_BODY_STYL_ID", F.col("PRSN_ETHNICITY_ID").alias("TOP_ETHNIC_GROUP")).orderBy(
         F.col("VEH_BODY_STYL_ID").asc_nulls_last()
@@ -164,19 +168,42 @@ def severe_crashes_without_property_damage_job(spark: SparkSession, root: str) -
 
 
 # ------------------------------------------------------------ top speeding makes
-def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = SPEEDING_MAKES_K) -> DataFrame:
+def unit_profile(units: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Distinct unit rows counted per (unit key, plate state, colour, make).
+
+    Everything the speeding question needs from units, in one compact table:
+    top colours, offence states and the cohort all derive from it.
+    """
+    rows = units.distinct() if deduplicate else units
+    return rows.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID").agg(
+        F.count(F.lit(1)).alias("unit_rows"))
+
+
+def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = SPEEDING_MAKES_K,
+                       deduplicate: bool = True) -> DataFrame:
     """The ``k`` makes with most speeding charges by licensed drivers, counted over
     (distinct unit row, charge row) pairs of units in top colours and top offence states.
 
-    The pairs are never built: charges are counted per unit key and distinct
-    unit rows per (unit key, make), and the products are summed per make.
+    Units are deduplicated once into ``unit_profile``, which is checkpointed to
+    the shared checkpoint folder (one eager job) and then read by all three
+    uses; otherwise each use would repeat the whole-row deduplication, since
+    each pushes a different filter into it.  Pairs are never built: charges are
+    counted per unit key and multiplied by the unit rows of that key.
     """
-    charges_per_unit = R.licensed_speeding_charges(persons, charges).groupBy(*UNIT_KEY).agg(
+    checkpoint_root(units.sparkSession)
+    profile = unit_profile(units, deduplicate).checkpoint()
+    colours = top_k(profile.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID")
+                    .agg(F.sum("unit_rows").alias("count")), R.COLOURS_K, "count", "VEH_COLOR_ID")
+    charges_per_unit = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
+    states = top_k(profile.join(charges_per_unit, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
+                   .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count")),
+                   R.OFFENCE_STATES_K, "Offense_Count", "VEH_LIC_STATE_ID")
+    cohort = keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=R.COLOURS_K),
+                          states, "VEH_LIC_STATE_ID", bound=R.OFFENCE_STATES_K)
+    speeding = R.licensed_speeding_charges(persons, charges).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("charges"))
-    rows_per_unit = R.cohort_units(units, charges).groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(
-        F.count(F.lit(1)).alias("unit_rows"))
     counts = (
-        rows_per_unit.join(charges_per_unit, list(UNIT_KEY))
+        cohort.join(speeding, list(UNIT_KEY))
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("count"))
     )

@@ -67,15 +67,16 @@ def female_crashes_by_state_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------- casualties by make
-def casualties_by_make(units: DataFrame) -> DataFrame:
+def casualties_by_make(units: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Sum of injuries plus deaths per make over distinct unit rows.
 
     ``sum(a + b)`` skips a row when either count is NULL, and the sum is NULL
     when every row of the make is skipped.  Counts are widened to 64 bits
-    before adding so a large total cannot overflow.
+    before adding so a large total cannot overflow.  ``deduplicate=False``
+    skips the deduplication for input already reduced to distinct rows.
     """
     return (
-        units.distinct()
+        (units.distinct() if deduplicate else units)
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(F.col("TOT_INJRY_CNT").cast("long") + F.col("DEATH_CNT")).alias("NO_OF_CASUALTIES"))
     )
@@ -93,7 +94,7 @@ def casualties_by_make_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------- style/ethnicity counts
-def style_ethnicity_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
+def style_ethnicity_counts(persons: DataFrame, units: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Unit-person pairs per (body style, ethnicity), NULL a value in both.
 
     Persons are reduced to distinct rows and counted per (unit key, ethnicity)
@@ -102,7 +103,7 @@ def style_ethnicity_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
     """
     styles = units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
     people = (
-        persons.distinct()
+        (persons.distinct() if deduplicate else persons)
         .groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -29,17 +29,20 @@ PRINTED_ANSWERS = ("male_fatality_crashes", "charged_two_wheelers", "top_female_
                    "severe_crashes_without_property_damage")
 
 
-def answers(persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame) -> dict[str, DataFrame]:
-    """All eight answers as lazy DataFrames over already loaded tables."""
+def answers(persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame,
+            deduplicate: bool = True) -> dict[str, DataFrame]:
+    """All eight answers as lazy DataFrames over loaded tables (``deduplicate=False``
+    when persons and units already hold distinct rows)."""
+    d = deduplicate
     return {
         "male_fatality_crashes": A.male_fatality_crashes(persons),
-        "charged_two_wheelers": A.charged_two_wheelers(units, charges),
+        "charged_two_wheelers": A.charged_two_wheelers(units, charges, deduplicate=d),
         "top_female_crash_state": A.top_female_crash_state(persons),
-        "makes_by_casualty_rank": A.makes_by_casualty_rank(units),
-        "top_ethnicity_by_body_style": A.top_ethnicity_by_body_style(persons, units),
+        "makes_by_casualty_rank": A.makes_by_casualty_rank(units, deduplicate=d),
+        "top_ethnicity_by_body_style": A.top_ethnicity_by_body_style(persons, units, deduplicate=d),
         "top_alcohol_zips": A.top_alcohol_zips(persons, units),
         "severe_crashes_without_property_damage": A.severe_crashes_without_property_damage(units, damages),
-        "top_speeding_makes": A.top_speeding_makes(persons, units, charges),
+        "top_speeding_makes": A.top_speeding_makes(persons, units, charges, deduplicate=d),
     }
 
 
@@ -64,7 +67,9 @@ def crash_report(spark: SparkSession, persons_path: str, units_path: str, charge
     persons = load_persons(spark, persons_path)
     units = load_units(spark, units_path)
     try:
-        results = answers(persons, units, load_charges(spark, charges_path), load_damages(spark, damages_path))
+        # The loaders already reduced persons and units to distinct rows.
+        results = answers(persons, units, load_charges(spark, charges_path), load_damages(spark, damages_path),
+                          deduplicate=False)
         for folder, name in SAVED_ANSWERS:
             save_single_csv(results[name], f"{out_dir}/{folder}")
         printed_summary(results).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
