@@ -20,13 +20,15 @@ MAX_BROADCAST_ROWS = 100_000
 def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str], bound: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (NULL never matches).
 
-    ``bound`` is a proven upper limit on the rows of ``keys`` (for example the
-    ``k`` of a top-k set).  Only then is the set broadcast.
+    ``bound`` is a proven upper limit on the rows of ``keys``, such as the
+    ``k`` of a top-k set; only then is the set broadcast.  Without a bound the
+    planner decides from runtime sizes (adaptive execution turns a join into a
+    broadcast only when the measured side is small).
     """
     on = [on] if isinstance(on, str) else list(on)
     right = keys.select(*on)
     if bound is not None and bound <= MAX_BROADCAST_ROWS:
-        right = F.broadcast(right.limit(bound))
+        right = F.broadcast(right)
     return df.join(right, on, "left_semi").select(*df.columns)
 
 
