@@ -80,3 +80,10 @@ SELECT upper(trim(VIN)) AS VIN, count(DISTINCT CRASH_ID) AS crashes, count(DISTI
 FROM units WHERE {_vin_status_sql()} = 'valid'
 GROUP BY 1 HAVING count(DISTINCT CRASH_ID) >= 2
 """
+
+VEHICLE_CRASH_COMPONENTS_SQL = f"""
+WITH RECURSIVE v AS (SELECT DISTINCT upper(trim(VIN)) AS vin, CRASH_ID FROM units WHERE {_vin_status_sql()} = 'valid'),
+e AS (SELECT DISTINCT a.CRASH_ID AS src, b.CRASH_ID AS dst FROM v a JOIN v b ON a.vin = b.vin AND a.CRASH_ID <> b.CRASH_ID),
+r(node, other) AS (SELECT src, dst FROM e UNION SELECT r.node, e.dst FROM r JOIN e ON r.other = e.src)
+SELECT node AS CRASH_ID, min(other) AS component_id, count(DISTINCT other) AS component_size FROM r GROUP BY node
+"""

@@ -116,7 +116,7 @@ def daily_crash_counts_watermarked(stream: DataFrame, target: str, checkpoint: s
             .select("CRASH_ID", F.window("CRASH_TS", "1 day").alias("w"))
             .dropDuplicates(["CRASH_ID", "w"])
             .groupBy("w").agg(F.count(F.lit(1)).alias("crashes"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "crashes"))
+            .select(utc_date(F.col("w.start")).alias("day"), "crashes"))
     return (days.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
 
