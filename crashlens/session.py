@@ -17,9 +17,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for; callers building their own session can
 # apply them with ``recommended_conf``.
 RECOMMENDED_CONF = {
+    # Re-plan at runtime: merge small shuffle partitions, split skewed join
+    # partitions, and turn joins into broadcasts only after measuring sides.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state (rows already seen, crashes counted per day) can grow
+    # large; RocksDB keeps it off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 
