@@ -150,10 +150,11 @@ def top_alcohol_zips_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------- severe crashes without property damage
-def severe_crashes_without_property_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
+def severe_crashes_without_property_damage(units: DataFrame, damages: DataFrame,
+                                           above: int = R.SEVERE_DAMAGE_ABOVE) -> DataFrame:
     """Severe insured crashes (see ``severe_insured_crashes``) with no damaged-property note."""
-    return _count(drop_members(R.severe_insured_crashes(units), R.crashes_with_damage_note(damages), "CRASH_ID"),
-                  "crash_count")
+    severe = R.severe_insured_crashes(units, above)
+    return _count(drop_members(severe, R.crashes_with_damage_note(damages), "CRASH_ID"), "crash_count")
 
 
 SEVERE_CRASHES_WITHOUT_PROPERTY_DAMAGE_SQL = f"""
@@ -180,7 +181,8 @@ def unit_profile(units: DataFrame, deduplicate: bool = True) -> DataFrame:
 
 
 def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = SPEEDING_MAKES_K,
-                       deduplicate: bool = True) -> DataFrame:
+                       deduplicate: bool = True, colours_k: int = R.COLOURS_K, states_k: int = R.OFFENCE_STATES_K,
+                       word: str = "SPEED") -> DataFrame:
     """The ``k`` makes with most speeding charges by licensed drivers, counted over
     (distinct unit row, charge row) pairs of units in top colours and top offence states.
 
@@ -193,14 +195,14 @@ def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame,
     checkpoint_root(units.sparkSession)
     profile = unit_profile(units, deduplicate).checkpoint()
     colours = top_k(profile.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID")
-                    .agg(F.sum("unit_rows").alias("count")), R.COLOURS_K, "count", "VEH_COLOR_ID")
+                    .agg(F.sum("unit_rows").alias("count")), colours_k, "count", "VEH_COLOR_ID")
     charges_per_unit = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
     states = top_k(profile.join(charges_per_unit, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
                    .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count")),
-                   R.OFFENCE_STATES_K, "Offense_Count", "VEH_LIC_STATE_ID")
-    cohort = keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=R.COLOURS_K),
-                          states, "VEH_LIC_STATE_ID", bound=R.OFFENCE_STATES_K)
-    speeding = R.licensed_speeding_charges(persons, charges).groupBy(*UNIT_KEY).agg(
+                   states_k, "Offense_Count", "VEH_LIC_STATE_ID")
+    cohort = keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=colours_k),
+                          states, "VEH_LIC_STATE_ID", bound=states_k)
+    speeding = R.licensed_speeding_charges(persons, charges, word).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("charges"))
     counts = (
         cohort.join(speeding, list(UNIT_KEY))

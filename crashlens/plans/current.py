@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from crashlens.operators.versions import first_versions, latest_versions
 from crashlens.schemas import CRASHES
-from crashlens.session import work_dir
+from crashlens.session import checkpoint_root, work_dir
 from crashlens.sources.tables import conform, read_table
 
 CURRENT_TABLE_BUCKETS = 64
@@ -63,6 +63,7 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
     New ids are inserted, older versions replaced, repeats ignored.  Returns
     the table as stored after the merge.
     """
+    checkpoint_root(spark)
     updates = conform(updates, CRASHES).withColumn("bucket", _bucket(buckets))
     existing = _stored(spark, table_path)
     if existing is None:

@@ -25,8 +25,8 @@ from crashlens.sources.tables import read_table
 MOTORCYCLE_STYLES = ("MOTORCYCLE", "POLICE MOTORCYCLE")
 # Licence types that mean "not licensed"; compared exactly (case-sensitive).
 NOT_LICENSED_TYPES = ("NA", "UNKNOWN", "UNLICENSED")
-# Ninth characters of a damage label that mean a level above 4.
-SEVERE_DAMAGE_DIGITS = ("5", "6", "7", "8", "9")
+# A unit is badly damaged above this level on both damage scales.
+SEVERE_DAMAGE_ABOVE = 4
 
 OFFENCE_STATES_K = 25
 COLOURS_K = 10
@@ -46,10 +46,10 @@ def charged_units_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------- female crashes by state
-def female_crashes_by_state(persons: DataFrame) -> DataFrame:
-    """Distinct crashes with a female person (any case), per licence state as stored."""
+def female_crashes_by_state(persons: DataFrame, gender: str = "FEMALE") -> DataFrame:
+    """Distinct crashes with a person of ``gender`` (any case), per licence state as stored."""
     return (
-        persons.where(F.upper("PRSN_GNDR_ID") == "FEMALE")
+        persons.where(F.upper("PRSN_GNDR_ID") == gender.upper())
         .groupBy("DRVR_LIC_STATE_ID")
         .agg(F.count_distinct("CRASH_ID").alias("numberOfCrashes"))
     )
@@ -182,12 +182,13 @@ def crashes_with_damage_note_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------- severe insured crashes
-def _severe_level(column: str) -> F.Column:
-    return F.col(column).startswith("DAMAGED") & F.substring(column, 9, 1).isin(*SEVERE_DAMAGE_DIGITS)
+def _severe_level(column: str, above: int) -> F.Column:
+    digits = [str(d) for d in range(above + 1, 10)]
+    return F.col(column).startswith("DAMAGED") & F.substring(column, 9, 1).isin(*digits)
 
 
-def severe_insured_crashes(units: DataFrame) -> DataFrame:
-    """Distinct crashes with one insured unit row damaged above level 4 on both scales.
+def severe_insured_crashes(units: DataFrame, above: int = SEVERE_DAMAGE_ABOVE) -> DataFrame:
+    """Distinct crashes with one insured unit row damaged above level ``above`` on both scales.
 
     The level is the 9th character of a label starting with ``DAMAGED``;
     labels without a digit there simply fail the test.  "Insured" is a
@@ -195,8 +196,8 @@ def severe_insured_crashes(units: DataFrame) -> DataFrame:
     """
     return (
         units.where(
-            _severe_level("VEH_DMAG_SCL_1_ID")
-            & _severe_level("VEH_DMAG_SCL_2_ID")
+            _severe_level("VEH_DMAG_SCL_1_ID", above)
+            & _severe_level("VEH_DMAG_SCL_2_ID", above)
             & F.upper("FIN_RESP_TYPE_ID").contains("INSURANCE")
         )
         .select("CRASH_ID")
@@ -321,9 +322,9 @@ def cohort_units(units: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def licensed_speeding_charges(persons: DataFrame, charges: DataFrame) -> DataFrame:
+def licensed_speeding_charges(persons: DataFrame, charges: DataFrame, word: str = "SPEED") -> DataFrame:
     """Speeding charge rows whose person key is a licensed driver."""
-    return speeding_charges(charges).join(licensed_persons(persons), list(PERSON_KEY), "left_semi")
+    return speeding_charges(charges, word).join(licensed_persons(persons), list(PERSON_KEY), "left_semi")
 
 
 def speeding_cohort(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from crashlens.functions.time import MICROS_PER_DAY, is_late, micros_between, utc_date
 from crashlens.plans.current import upsert_current_crashes
 from crashlens.schemas import TABLES
+from crashlens.session import checkpoint_root
 
 DEFAULT_FILES_PER_BATCH = 1
 LATENESS_ALLOWANCE = "30 days"
@@ -74,6 +75,7 @@ def append_exactly_once(stream: DataFrame, target: str, checkpoint: str) -> Stre
 # --------------------------------------------------------------- daily crash counts
 def _merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None:
     """Replace the rows of ``updates``' keys in the small result table at ``path``."""
+    checkpoint_root(spark)
     try:
         old = spark.read.parquet(path)
         merged = old.join(updates.select(key), key, "left_anti").unionByName(updates)

@@ -48,3 +48,32 @@ def test_units_stream_appends_each_distinct_row_once(spark, sf0001, tmp_path):
     _arrive(units, src, 1)  # the same rows arrive again after a restart
     got = Q.stream_distinct_units(spark, src, out, ckpt)
     assert _rows(got) == _rows(units.distinct())
+
+
+def test_charges_survive_a_crash_between_write_and_commit(spark, sf0001, tmp_path):
+    charges = read_table(spark, sf0001, "charges")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _arrive(charges, src, 0)
+    Q.stream_charges(spark, src, out, ckpt)
+    # Simulate a stop after the batch's files were written but before its
+    # progress was recorded: drop the last commit marker of the run.
+    commit_dir = os.path.join(ckpt, "commits")
+    last = max((p for p in os.listdir(commit_dir) if p.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commit_dir, name)):
+            os.remove(os.path.join(commit_dir, name))
+    got = Q.stream_charges(spark, src, out, ckpt)
+    assert _rows(got) == _rows(charges)
+
+
+def test_late_alerts_once_per_version_across_replays(spark, sf0001, tmp_path):
+    crashes = read_table(spark, sf0001, "crashes")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _arrive(crashes, src, 0)
+    Q.stream_late_alerts(spark, src, out, ckpt)
+    _arrive(crashes, src, 1)  # every version arrives a second time
+    got = Q.stream_late_alerts(spark, src, out, ckpt)
+    keys = [(r.CRASH_ID, r.AMEND_NBR) for r in got.collect()]
+    assert len(keys) == len(set(keys)) > 0
+    late = crashes.where("CRASH_TS IS NOT NULL AND unix_micros(REPORTED_TS) - unix_micros(CRASH_TS) > 720 * 3600000000")
+    assert set(keys) == {(r.CRASH_ID, r.AMEND_NBR) for r in late.collect()}
