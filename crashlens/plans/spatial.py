@@ -17,8 +17,10 @@ MIN_CELL_CRASHES = 3
 
 
 def _cell_index(c: str) -> Column:
-    # Floor to one decimal on the stored decimal value (double -> shortest decimal text).
-    return F.floor(F.col(c).cast("decimal(20,10)") * 10).cast("long")
+    # Floor to one decimal on the stored decimal value (double -> shortest
+    # decimal text); a coordinate too large for a decimal gives no cell
+    # instead of failing the job.
+    return F.floor(F.col(c).try_cast("decimal(30,10)") * 10).try_cast("long")
 
 
 def located_crashes(crashes: DataFrame) -> DataFrame:
