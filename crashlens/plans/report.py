@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,24 +57,45 @@ def printed_summary(results: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def crash_report(spark: SparkSession, persons_path: str, units_path: str, charges_path: str, damages_path: str,
-                 out_dir: str) -> DataFrame:
-    """Run the report over four CSV extracts and write it under ``out_dir``.
+def crash_report_tables(spark: SparkSession, persons: DataFrame, units: DataFrame, charges: DataFrame,
+                        damages: DataFrame, out_dir: str, deduplicate: bool = True) -> DataFrame:
+    """Run the report over loaded tables and write it under ``out_dir``.
 
     Writes ``answerAnalytics4/5/6/8`` (one headed CSV part file each, replacing
     earlier output) and ``summary`` (the four printed answers), and returns
-    the summary as ``metric, value`` text.
+    the summary as ``metric, value`` text.  With ``deduplicate`` persons and
+    units are first reduced to distinct rows and kept in memory for the eight
+    analyses; pass ``False`` when they already hold distinct rows.
     """
-    persons = load_persons(spark, persons_path)
-    units = load_units(spark, units_path)
+    if deduplicate:
+        persons = persons.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        units = units.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The loaders already reduced persons and units to distinct rows.
-        results = answers(persons, units, load_charges(spark, charges_path), load_damages(spark, damages_path),
-                          deduplicate=False)
+        results = answers(persons, units, charges, damages, deduplicate=False)
         for folder, name in SAVED_ANSWERS:
             save_single_csv(results[name], f"{out_dir}/{folder}")
         printed_summary(results).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    finally:
+        if deduplicate:
+            persons.unpersist()
+            units.unpersist()
+    return spark.read.parquet(f"{out_dir}/summary")
+
+
+def crash_report(spark: SparkSession, persons_path: str, units_path: str, charges_path: str, damages_path: str,
+                 out_dir: str) -> DataFrame:
+    """Run the report over four CSV extracts and write it under ``out_dir``.
+
+    Persons and units are read binding columns by header name, charges and
+    damages with their declared schemas; malformed lines are dropped.  The
+    loaders reduce persons and units to distinct rows and keep them cached
+    for the run.
+    """
+    persons = load_persons(spark, persons_path)
+    units = load_units(spark, units_path)
+    try:
+        return crash_report_tables(spark, persons, units, load_charges(spark, charges_path),
+                                   load_damages(spark, damages_path), out_dir, deduplicate=False)
     finally:
         persons.unpersist()
         units.unpersist()
-    return spark.read.parquet(f"{out_dir}/summary")

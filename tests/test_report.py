@@ -43,3 +43,13 @@ def test_report_matches_the_analyses(spark, sf001, tmp_path):
     # Rerunning replaces the reports instead of adding to them.
     crash_report(spark, *paths, out)
     assert all(len(glob.glob(os.path.join(out, f, "part-*.csv"))) == 1 for f, _ in SAVED_ANSWERS)
+
+
+def test_report_over_loaded_tables(spark, sf001, tmp_path):
+    from crashlens.plans.report import crash_report_tables
+    t = {n: read_table(spark, sf001, n) for n in ("persons", "units", "charges", "damages")}
+    summary = {r.metric: r.value for r in crash_report_tables(spark, t["persons"], t["units"], t["charges"],
+                                                              t["damages"], str(tmp_path / "r")).collect()}
+    con = duckdb_for(sf001)
+    assert summary["charged_two_wheelers"] == str(con.execute(A.CHARGED_TWO_WHEELERS_SQL).fetchall()[0][0])
+    assert len(summary) == 4
