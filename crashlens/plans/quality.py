@@ -30,12 +30,26 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*(n for n, _ in want))
 
 
+# Version numbers start at 0 (the original report); every other key starts at 1.
+ZERO_BASED_KEYS = ("AMEND_NBR",)
+
+
+def _key_rule(key: str) -> tuple[Column, str]:
+    if key in ZERO_BASED_KEYS:
+        return F.col(key).isNull() | (F.col(key) < 0), f"{key} missing or negative"
+    return F.col(key).isNull() | (F.col(key) <= 0), f"{key} missing or not positive"
+
+
 def quarantine_reason(name: str) -> Column:
-    """The first failed load rule of a row of table ``name``; NULL for a good row."""
+    """The first failed load rule of a row of table ``name``; NULL for a good row.
+
+    A key that is NULL or out of range (ids and numbers below 1, the
+    amendment number below 0) makes a row unusable; so does a crash time that
+    is missing or later than the report time.
+    """
     reason = None
     for key in KEY_COLUMNS[name]:
-        bad = F.col(key).isNull() | (F.col(key) <= 0)
-        text = f"{key} missing or not positive"
+        bad, text = _key_rule(key)
         reason = F.when(bad, text) if reason is None else reason.when(bad, text)
     if name == "crashes":
         reason = (reason.when(F.col("CRASH_TS").isNull(), "CRASH_TS missing")
@@ -75,7 +89,7 @@ def ingest_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 
 
 def _bad_sql(name: str) -> str:
-    parts = [f"{k} IS NULL OR {k} <= 0" for k in KEY_COLUMNS[name]]
+    parts = [f"{k} IS NULL OR {k} {'<' if k in ZERO_BASED_KEYS else '<='} 0" for k in KEY_COLUMNS[name]]
     if name == "crashes":
         parts += ["CRASH_TS IS NULL", "CRASH_TS > REPORTED_TS"]
     return " OR ".join(f"({p})" for p in parts)
