@@ -43,18 +43,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a leaf (src) and a centre (dst): every component is a star."""
+    centres = edges.select(F.col("dst").alias("node"))
+    leaves = edges.select(F.col("src").alias("node"))
+    return centres.join(leaves, "node", "left_semi").isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node with an edge; ``component`` is the smallest node id."""
     checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError("connected components did not converge")
         e = _small_star(_large_star(e)).checkpoint()
-        # Done when the edges form stars: no node is both a leaf (src) and a centre (dst).
-        if e.select("dst").intersect(e.select("src")).isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        rounds += 1
     leaves = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return leaves.unionByName(centres)
