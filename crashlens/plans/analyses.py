@@ -18,7 +18,6 @@ from crashlens.operators.membership import drop_members, keep_members
 from crashlens.operators.ranking import arg_max, rank_band, top_k, top_per_group
 from crashlens.plans import relations as R
 from crashlens.schemas import UNIT_KEY
-from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 MAKES_RANK_FIRST, MAKES_RANK_LAST = 5, 15
@@ -169,43 +168,21 @@ def severe_crashes_without_property_damage_job(spark: SparkSession, root: str) -
 
 
 # ------------------------------------------------------------ top speeding makes
-def unit_profile(units: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Distinct unit rows counted per (unit key, plate state, colour, make).
-
-    Everything the speeding question needs from units, in one compact table:
-    top colours, offence states and the cohort all derive from it.
-    """
-    rows = units.distinct() if deduplicate else units
-    return rows.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID").agg(
-        F.count(F.lit(1)).alias("unit_rows"))
-
-
 def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = SPEEDING_MAKES_K,
                        deduplicate: bool = True, colours_k: int = R.COLOURS_K, states_k: int = R.OFFENCE_STATES_K,
                        word: str = "SPEED") -> DataFrame:
     """The ``k`` makes with most speeding charges by licensed drivers, counted over
     (distinct unit row, charge row) pairs of units in top colours and top offence states.
 
-    Units are deduplicated once into ``unit_profile``, which is checkpointed to
-    the shared checkpoint folder (one eager job) and then read by all three
-    uses; otherwise each use would repeat the whole-row deduplication, since
-    each pushes a different filter into it.  Pairs are never built: charges are
-    counted per unit key and multiplied by the unit rows of that key.
+    Units are deduplicated once into the shared unit profile, which all three
+    uses (colours, offence states, cohort) read.  Pairs are never built:
+    charges are counted per unit key and multiplied by the unit rows of that key.
     """
-    checkpoint_root(units.sparkSession)
-    profile = unit_profile(units, deduplicate).checkpoint()
-    colours = top_k(profile.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID")
-                    .agg(F.sum("unit_rows").alias("count")), colours_k, "count", "VEH_COLOR_ID")
-    charges_per_unit = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
-    states = top_k(profile.join(charges_per_unit, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
-                   .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count")),
-                   states_k, "Offense_Count", "VEH_LIC_STATE_ID")
-    cohort = keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=colours_k),
-                          states, "VEH_LIC_STATE_ID", bound=states_k)
+    kept = R.cohort_profile(R.shared_unit_profile(units, deduplicate), charges, colours_k, states_k)
     speeding = R.licensed_speeding_charges(persons, charges, word).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("charges"))
     counts = (
-        cohort.join(speeding, list(UNIT_KEY))
+        kept.join(speeding, list(UNIT_KEY))
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("count"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.membership import keep_members
 from crashlens.operators.ranking import top_k
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 # Upper-cased body styles that count as two-wheelers.
@@ -312,14 +313,39 @@ def speeding_charges_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- speeding cohort
-def cohort_units(units: DataFrame, charges: DataFrame) -> DataFrame:
-    """Distinct unit rows whose colour is a top colour and whose plate state is a top state."""
-    colours = top_colours(units)
-    states = top_offence_states(units, charges)
-    return (
-        keep_members(units.distinct(), colours, "VEH_COLOR_ID", bound=COLOURS_K)
-        .transform(lambda df: keep_members(df, states, "VEH_LIC_STATE_ID", bound=OFFENCE_STATES_K))
-    )
+def unit_profile(units: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Distinct unit rows counted per (unit key, plate state, colour, make).
+
+    Everything the speeding questions need from units in one compact table:
+    top colours, offence states and the cohort all derive from it, so units
+    are deduplicated once however many of them are used.
+    """
+    rows = units.distinct() if deduplicate else units
+    return rows.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID").agg(
+        F.count(F.lit(1)).alias("unit_rows"))
+
+
+def shared_unit_profile(units: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """``unit_profile`` written once to the shared checkpoint folder (one eager job).
+
+    Each use of the profile pushes a different filter into it, which would
+    otherwise make Spark repeat the whole-row deduplication for every use.
+    """
+    checkpoint_root(units.sparkSession)
+    return unit_profile(units, deduplicate).checkpoint()
+
+
+def cohort_profile(profile: DataFrame, charges: DataFrame, colours_k: int = COLOURS_K,
+                   states_k: int = OFFENCE_STATES_K) -> DataFrame:
+    """Profile rows whose colour is a top colour and whose plate state is a top offence state."""
+    colours = top_k(profile.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID")
+                    .agg(F.sum("unit_rows").alias("count")), colours_k, "count", "VEH_COLOR_ID")
+    charges_per_unit = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
+    states = top_k(profile.join(charges_per_unit, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
+                   .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count")),
+                   states_k, "Offense_Count", "VEH_LIC_STATE_ID")
+    return keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=colours_k),
+                        states, "VEH_LIC_STATE_ID", bound=states_k)
 
 
 def licensed_speeding_charges(persons: DataFrame, charges: DataFrame, word: str = "SPEED") -> DataFrame:
@@ -327,11 +353,17 @@ def licensed_speeding_charges(persons: DataFrame, charges: DataFrame, word: str
     return speeding_charges(charges, word).join(licensed_persons(persons), list(PERSON_KEY), "left_semi")
 
 
-def speeding_cohort(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
+def speeding_cohort(persons: DataFrame, units: DataFrame, charges: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Pairs of a distinct unit row and a licensed driver's speeding charge on that unit,
-    for units in a top colour and a top offence state."""
-    u = cohort_units(units, charges).select(*UNIT_KEY, "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID")
-    return licensed_speeding_charges(persons, charges).join(u, list(UNIT_KEY)).select(
+    for units in a top colour and a top offence state.
+
+    Each kept profile row is expanded back to its number of distinct unit
+    rows, so the pairs multiply exactly as unit rows x charge rows.
+    """
+    kept = cohort_profile(shared_unit_profile(units, deduplicate), charges)
+    rows = kept.select(*UNIT_KEY, "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID",
+                       F.explode(F.sequence(F.lit(1), F.col("unit_rows"))).alias("_copy"))
+    return licensed_speeding_charges(persons, charges).join(rows, list(UNIT_KEY)).select(
         "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR",
         "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID",
     )
