@@ -193,42 +193,50 @@ PLACEHOLDER_TEXTS = ("", "NA", "N/A", "NULL", "NONE", "UNKNOWN")
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _as_text(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampType):
-        # Render the instant in UTC whatever the session time zone.
-        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), TIMESTAMP_TEXT)
-    if isinstance(dtype, T.DoubleType):
-        return (c + F.lit(0.0)).cast("string")  # -0.0 and 0.0 are one value
-    return c.cast("string")
+def _sort_key(c: Column, dtype: T.DataType) -> Column:
+    """The value in the field of its type, so structs of one column compare by that type."""
+    def field(kind: type, value: Column, target: str) -> Column:
+        return value if isinstance(dtype, kind) else F.lit(None).cast(target)
+    return F.struct(
+        field((T.IntegerType, T.LongType), c.cast("long"), "long").alias("l"),
+        field(T.DoubleType, c + F.lit(0.0), "double").alias("d"),  # -0.0 and 0.0 are one value
+        field(T.TimestampType, c, "timestamp").alias("t"),
+        field(T.StringType, c, "string").alias("s"),
+    )
+
+
+def _key_text(k: Column) -> Column:
+    # Timestamps are rendered as UTC instants whatever the session time zone.
+    ts = F.date_format(F.to_utc_timestamp(k["t"], F.current_timezone()), TIMESTAMP_TEXT)
+    return F.coalesce(k["l"].cast("string"), k["d"].cast("string"), ts, k["s"])
 
 
 def column_profile_of(df: DataFrame, name: str) -> DataFrame:
-    """Nulls, exact distinct values, placeholder texts, and min/max per column of one table."""
-    fields = df.schema.fields
-    aggs = []
-    for f in fields:
+    """Nulls, exact distinct values, placeholder texts, and min/max per column of one table.
+
+    One scan: every row becomes one (column, typed value) cell per column;
+    cells are first counted per distinct value (repeats collapse map-side),
+    then per column.
+    """
+    cells = []
+    for f in df.schema.fields:
         c = F.col(f.name)
-        placeholder = (F.count_if(F.upper(F.trim(c)).isin(*PLACEHOLDER_TEXTS))
-                       if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long"))
-        aggs.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.count_if(c.isNull()).alias("null_count"),
-            placeholder.alias("placeholder_count"),
-            _as_text(F.min(c), f.dataType).alias("min_text"),
-            _as_text(F.max(c), f.dataType).alias("max_text"),
-        ))
-    stats = df.agg(F.array(*aggs).alias("_s")).select(F.explode("_s").alias("_s")).select("_s.*")
-    # Distinct values: one (column, value) row per distinct non-NULL value.
-    values = df.select(F.explode(F.array(*(
-        F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("v"))
-        for f in fields))).alias("_p")).select("_p.*").where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    return (
-        stats.join(distinct, "column_name", "left")
-        .select(F.lit(name).alias("table_name"), "column_name", "null_count",
-                F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-                "placeholder_count", "min_text", "max_text")
-    )
+        placeholder = (F.upper(F.trim(c)).isin(*PLACEHOLDER_TEXTS) if isinstance(f.dataType, T.StringType)
+                       else F.lit(False))
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), _sort_key(c, f.dataType).alias("k"),
+                              F.coalesce(placeholder, F.lit(False)).alias("ph")))
+    pairs = df.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
+    per_value = pairs.groupBy("column_name", "k").agg(F.count(F.lit(1)).alias("n"), F.max("ph").alias("ph"))
+    missing = F.col("k.l").isNull() & F.col("k.d").isNull() & F.col("k.t").isNull() & F.col("k.s").isNull()
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_count"),
+        F.count_if(~missing).alias("distinct_values"),
+        F.sum(F.when(F.col("ph"), F.col("n")).otherwise(0)).alias("placeholder_count"),
+        F.min(F.when(~missing, F.col("k"))).alias("_min"),
+        F.max(F.when(~missing, F.col("k"))).alias("_max"))
+    return per_column.select(F.lit(name).alias("table_name"), "column_name", "null_count", "distinct_values",
+                             "placeholder_count", _key_text(F.col("_min")).alias("min_text"),
+                             _key_text(F.col("_max")).alias("max_text"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
