@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.codes import age_band, vehicle_age_band
 from crashlens.functions.text import code, county
-from crashlens.functions.time import utc_year
+from crashlens.functions.time import utc_hour, utc_year
 from crashlens.plans.current import current_crashes
 from crashlens.plans.relations import speeding_charges
 from crashlens.plans.timeline import _CURRENT, _county_sql, fatal_crash_ids
@@ -171,6 +171,23 @@ def weather_light_fatal_share_job(spark: SparkSession, root: str) -> DataFrame:
     return weather_light_fatal_share(read_table(spark, root, "crashes"), read_table(spark, root, "persons"))
 
 
+def fatal_share_by_hour_and_light(crashes: DataFrame, persons: DataFrame) -> DataFrame:
+    """Share of current crashes that were fatal per UTC hour of day and light condition.
+
+    Crashes without a time fall under a NULL hour; the light condition is as stored.
+    """
+    groups = [utc_hour("CRASH_TS").alias("hour"), F.col("LIGHT_COND_ID")]
+    return _fatal_share_by(crashes, persons, ["CRASH_TS", "LIGHT_COND_ID"], groups, "fatal_share")
+
+
+FATAL_SHARE_BY_HOUR_AND_LIGHT_SQL = _fatal_share_sql(
+    "CAST(hour(timezone('UTC', CRASH_TS)) AS INTEGER) AS hour, LIGHT_COND_ID", "fatal_share")
+
+
+def fatal_share_by_hour_and_light_job(spark: SparkSession, root: str) -> DataFrame:
+    return fatal_share_by_hour_and_light(read_table(spark, root, "crashes"), read_table(spark, root, "persons"))
+
+
 # ------------------------------------------------------ out-of-state vehicle share
 def out_of_state_vehicle_share(crashes: DataFrame, units: DataFrame) -> DataFrame:
     """Share of units with known plates that carry an out-of-state plate, per county."""
