@@ -61,7 +61,9 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
     """Merge crash versions ``updates`` into the current-crash table at ``table_path``.
 
     New ids are inserted, older versions replaced, repeats ignored.  Returns
-    the table as stored after the merge.
+    the table as stored after the merge.  Choose ``buckets`` so that one
+    bucket holds a few hundred megabytes: an update rewrites only the buckets
+    its crash ids fall into.  The bucket count must stay the same for a table.
     """
     checkpoint_root(spark)
     updates = conform(updates, CRASHES).withColumn("bucket", _bucket(buckets))
@@ -74,7 +76,8 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
     merged = latest_versions(merged_input.drop("bucket"), "CRASH_ID", "AMEND_NBR").withColumn("bucket", _bucket(buckets))
     # Materialise before overwriting the folder the merge reads from.
     merged = merged.checkpoint()
-    (merged.repartition("bucket").write.mode("overwrite")
+    # Balanced tasks whatever the bucket sizes; each file a sorted run of crash ids.
+    (merged.repartitionByRange("bucket", "CRASH_ID").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
     return read_current_table(spark, table_path)
 

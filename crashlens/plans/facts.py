@@ -46,9 +46,14 @@ def crash_facts(crashes: DataFrame, units: DataFrame, persons: DataFrame, charge
 
 
 def save_crash_facts(facts: DataFrame, path: str) -> None:
-    """Replace ``path`` with the fact table partitioned by crash year and month."""
+    """Replace ``path`` with the fact table partitioned by crash year and month.
+
+    Rows are range-partitioned by (year, month, crash id): tasks stay balanced
+    however large a month grows (a big month spans several files, small months
+    share a task), and each file holds one sorted run of crash ids.
+    """
     (facts.withColumn("crash_year", F.year("crash_date")).withColumn("crash_month", F.month("crash_date"))
-     .repartition("crash_year", "crash_month")
+     .repartitionByRange("crash_year", "crash_month", "CRASH_ID")
      .write.mode("overwrite").partitionBy("crash_year", "crash_month").parquet(path))
 
 
