@@ -13,7 +13,8 @@ task, which fails when one group holds a large share of the data.  Instead:
    counted per distinct value and scanned in order to find the exact answer.
 
 A group whose bracket check fails (not expected given the sketch guarantee)
-falls back to scanning all of its distinct values.
+falls back to scanning all of its distinct values.  The input is read three
+times; materialise an expensive input first.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from crashlens.functions.text import county
 from crashlens.operators.membership import join_on
 from crashlens.plans.current import current_crashes
 from crashlens.plans.timeline import _first_report_lags
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 # HyperLogLog++ relative standard deviation: 2% keeps estimates within 10% of
@@ -65,6 +66,9 @@ def stratified_crash_sample(crashes: DataFrame, fraction: float = SAMPLE_FRACTIO
     cur = current_crashes(crashes, ["AMEND_NBR", "CRASH_TS", "CNTY_NAME"]).select(
         "CRASH_ID", "AMEND_NBR", "CRASH_TS", county(),
         (F.pmod(F.xxhash64("CRASH_ID", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("sample_key"))
+    # Read three times below (sizes, share, minimum): computed once.
+    checkpoint_root(crashes.sparkSession)
+    cur = cur.checkpoint()
     sizes = cur.groupBy("county").agg(F.count(F.lit(1)).alias("county_crashes"))
     keyed = join_on(cur, sizes, ["county"])
     by_share = keyed.where(F.col("sample_key") < fraction)

@@ -24,23 +24,26 @@ SEVERITY_COLUMNS = (
 def county_severity_rollup(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct persons per (county, severity), per county and overall, told apart by ``level``.
 
-    Persons are counted per crash first (per severity and in total), so each
-    level is a sum of small per-crash counts and a person with rows of two
+    Persons are counted per crash first - per severity for the detail level,
+    in total for the county and overall levels - so one join to the current
+    crash and one aggregation give every level, and a person with rows of two
     severities counts once in its county's subtotal.
     """
     per_sev = (persons.select(*PERSON_KEY, F.col("PRSN_INJRY_SEV_ID").alias("severity")).distinct()
-               .groupBy("CRASH_ID", "severity").agg(F.count(F.lit(1)).alias("n")))
-    per_crash = persons.select(*PERSON_KEY).distinct().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("CRASH_ID", "severity").agg(F.count(F.lit(1)).alias("n"))
+               .select("CRASH_ID", F.lit("detail").alias("level"), "severity", "n"))
+    per_crash = (persons.select(*PERSON_KEY).distinct().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"))
+                 .select("CRASH_ID", F.explode(F.array(F.lit("county"), F.lit("all"))).alias("level"),
+                         F.lit(None).cast("string").alias("severity"), "n"))
     cur = current_crashes(crashes, ["CNTY_NAME"]).select("CRASH_ID", county())
-    detail = (per_sev.join(cur, "CRASH_ID").groupBy("county", "severity").agg(F.sum("n").alias("persons"))
-              .select(F.lit("detail").alias("level"), "county", "severity", "persons"))
-    by_county = per_crash.join(cur, "CRASH_ID").groupBy("county").agg(F.sum("n").alias("persons"))
-    subtotal = by_county.select(F.lit("county").alias("level"), "county",
-                                F.lit(None).cast("string").alias("severity"), "persons")
-    total = by_county.agg(F.coalesce(F.sum("persons"), F.lit(0)).alias("persons")).select(
-        F.lit("all").alias("level"), F.lit(None).cast("string").alias("county"),
-        F.lit(None).cast("string").alias("severity"), "persons")
-    return detail.unionByName(subtotal).unionByName(total)
+    tagged = per_sev.unionByName(per_crash).join(cur, "CRASH_ID").select(
+        "level", F.when(F.col("level") != "all", F.col("county")).alias("county"), "severity", "n")
+    # An overall row exists even when no person matches a crash.
+    spark = persons.sparkSession
+    empty_total = spark.range(1).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("county"),
+                                        F.lit(None).cast("string").alias("severity"), F.lit(0).cast("long").alias("n"))
+    return (tagged.unionByName(empty_total).groupBy("level", "county", "severity")
+            .agg(F.sum("n").alias("persons")))
 
 
 COUNTY_SEVERITY_ROLLUP_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.components import connected_components
 from crashlens.plans.current import current_crashes
 from crashlens.plans.timeline import _CURRENT, fatal_crash_ids
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 # Hot spots: a grid cell is dense when it holds at least DENSITY_FACTOR times
@@ -82,6 +83,9 @@ def hotspot_clusters(crashes: DataFrame, persons: DataFrame, density_factor: flo
     all_cells = (_with_fatal(located, persons).groupBy("i", "j")
                  .agg(F.count(F.lit(1)).alias("crashes"), F.count("_fatal").alias("fatal_crashes"),
                       F.sum("LATITUDE").alias("lat_sum"), F.sum("LONGITUDE").alias("lon_sum")))
+    # Cells are bounded by the map, and read twice (mean, then dense cells).
+    checkpoint_root(crashes.sparkSession)
+    all_cells = all_cells.checkpoint()
     mean = all_cells.agg(F.avg("crashes")).first()[0] or 0.0
     threshold = max(float(min_cell_crashes), density_factor * mean)
     cells = all_cells.where(F.col("crashes") >= threshold).withColumn("cell", _cell_id(F.col("i"), F.col("j")))

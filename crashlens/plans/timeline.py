@@ -16,6 +16,7 @@ from crashlens.operators.membership import join_on
 from crashlens.operators.quantiles import lower_quantile
 from crashlens.plans.current import current_crashes, first_reports
 from crashlens.schemas import PERSON_KEY
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 KILLED = "KILLED"
@@ -137,15 +138,21 @@ def county_rolling_28_day_deaths_job(spark: SparkSession, root: str) -> DataFram
 
 # ----------------------------------------------------------- county year over year
 def county_year_over_year(crashes: DataFrame) -> DataFrame:
-    """Current crashes per (county, UTC year) with the previous year's count and change in percent."""
+    """Current crashes per (county, UTC year) with the previous year's count and change in percent.
+
+    The previous year comes from the preceding row of the county's years (a
+    window over at most a handful of rows per county), kept only when it is
+    exactly the year before.
+    """
     yearly = (
         _dated_current(crashes, "CNTY_NAME")
         .groupBy(county(), utc_year("CRASH_TS").alias("year"))
         .agg(F.count(F.lit(1)).alias("crashes"))
     )
-    prev = yearly.select("county", (F.col("year") + 1).alias("year"), F.col("crashes").alias("prev_crashes"))
+    w = Window.partitionBy("county").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("crashes").over(w))
     return (
-        join_on(yearly, prev, ["county", "year"], "left")
+        yearly.withColumn("prev_crashes", prev)
         .withColumn("change_pct", 100.0 * (F.col("crashes") - F.col("prev_crashes")) / F.col("prev_crashes"))
         .select("county", "year", "crashes", "prev_crashes", "change_pct")
     )
@@ -175,8 +182,15 @@ def _first_report_lags(crashes: DataFrame) -> DataFrame:
 
 
 def reporting_lag_by_county(crashes: DataFrame) -> DataFrame:
-    """First-report lag per county: crashes, late (over 30 days) count and share, exact lower median."""
-    lags = _first_report_lags(crashes)
+    """First-report lag per county: crashes, late (over 30 days) count and share, exact lower median.
+
+    The per-crash lag table is written once to the shared checkpoint folder
+    (one eager job): the exact median reads it three times and the counts once,
+    each with different columns, so Spark would otherwise repeat the scan and
+    the version merge four times.
+    """
+    checkpoint_root(crashes.sparkSession)
+    lags = _first_report_lags(crashes).checkpoint()
     counts = lags.groupBy("county").agg(
         F.count(F.lit(1)).alias("crashes"), F.count_if("late").alias("late_crashes"))
     median = lower_quantile(lags, ["county"], "lag_hours", 0.5, "median_lag_hours")
