@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.codes import age_band
 from crashlens.functions.text import code
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
-from crashlens.session import work_dir
+from crashlens.session import checkpoint_root, work_dir
 from crashlens.sources.tables import read_table
 
 # Persons whose CRASH_ID is divisible by this are held out for scoring.
@@ -64,8 +64,13 @@ def is_holdout(c: str = "CRASH_ID") -> F.Column:
 
 def fatality_risk_model(persons: DataFrame, units: DataFrame, model_path: str) -> DataFrame:
     """Train on persons outside the hold-out, save the model at ``model_path``,
-    and return p_killed for every distinct held-out person key."""
-    data = person_features(persons, units)
+    and return p_killed for every distinct held-out person key.
+
+    The feature table is written once to the shared checkpoint folder: fitting
+    the indexers, training and scoring each read it.
+    """
+    checkpoint_root(persons.sparkSession)
+    data = person_features(persons, units).checkpoint()
     model = fatality_pipeline().fit(data.where(~is_holdout()))
     model.write().overwrite().save(model_path)
     return score_persons(PipelineModel.load(model_path), data.where(is_holdout()))
