@@ -30,6 +30,14 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that only take effect when the session starts: remove checkpoint
+# files once the DataFrames that wrote them are garbage-collected, so the
+# shared folder does not fill up with intermediate tables.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only in local mode."""
     sc = spark.sparkContext

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from crashlens.session import RECOMMENDED_CONF
+from crashlens.session import RECOMMENDED_CONF, STARTUP_CONF
 
 
 def _data_dir() -> str:
@@ -42,7 +42,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **STARTUP_CONF}.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
