@@ -1,0 +1,2 @@
+"""Generic DataFrame operators: deterministic ranking, membership joins, version
+merges, exact per-group quantiles and connected components."""
