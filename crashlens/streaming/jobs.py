@@ -111,7 +111,10 @@ def daily_crash_counts_watermarked(stream: DataFrame, target: str, checkpoint: s
     than the watermark (latest crash time seen minus ``lateness``).
 
     Reports for a day that is already final are dropped; state for finished
-    days is discarded, so state stays bounded by the lateness allowance.
+    days is discarded, so state stays bounded by the lateness allowance.  As
+    for any chain of stateful operators in Spark, rows are checked for
+    lateness against the previous micro-batch's watermark, so a report that
+    arrives in the very batch that finalises its day still counts.
     """
     days = (stream.where(F.col("CRASH_TS").isNotNull())
             .withWatermark("CRASH_TS", lateness)

@@ -77,3 +77,35 @@ def test_late_alerts_once_per_version_across_replays(spark, sf0001, tmp_path):
     assert len(keys) == len(set(keys)) > 0
     late = crashes.where("CRASH_TS IS NOT NULL AND unix_micros(REPORTED_TS) - unix_micros(CRASH_TS) > 720 * 3600000000")
     assert set(keys) == {(r.CRASH_ID, r.AMEND_NBR) for r in late.collect()}
+
+
+def test_live_daily_counts_take_late_reports(spark, sf0001, tmp_path):
+    crashes = read_table(spark, sf0001, "crashes")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = crashes.where("AMEND_NBR = 0")
+    _arrive(first, src, 0)
+    Q.stream_daily_counts(spark, src, out, ckpt)
+    _arrive(crashes.where("AMEND_NBR > 0"), src, 1)  # amendments arrive later, after a restart
+    got = dict(map(tuple, Q.stream_daily_counts(spark, src, out, ckpt).collect()))
+    want = {}
+    for r in crashes.where("CRASH_TS IS NOT NULL").select("CRASH_ID", "CRASH_TS").distinct().collect():
+        day = r.CRASH_TS.replace(tzinfo=None).date() if r.CRASH_TS.tzinfo else r.CRASH_TS.date()
+        want.setdefault(day, set()).add(r.CRASH_ID)
+    assert got == {d: len(ids) for d, ids in want.items()}
+
+
+def test_watermarked_counts_drop_reports_past_the_allowance(spark, tmp_path):
+    import datetime as dt
+    from crashlens.schemas import CRASHES
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    day1, day40 = dt.datetime(2021, 3, 1, 10), dt.datetime(2021, 4, 10, 10)
+
+    def rows(items):  # made-up crash versions: (id, crash time)
+        return spark.createDataFrame([(i, 0, t, t + dt.timedelta(hours=5), None, None, None, None, None, None, None,
+                                       None) for i, t in items], CRASHES)
+    _arrive(rows([(1, day1), (2, day1), (3, day1), (3, day1)]), src, 0)
+    _arrive(rows([(4, day40)]), src, 1)  # moves the watermark past day 1
+    _arrive(rows([(6, day40)]), src, 2)  # day 1 is final and emitted after this batch
+    _arrive(rows([(5, day1)]), src, 3)  # a report for day 1 arriving after that is dropped
+    got = [tuple(r) for r in Q.stream_daily_counts_watermarked(spark, src, out, ckpt).collect()]
+    assert got == [(day1.date(), 3)]
