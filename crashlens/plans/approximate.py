@@ -57,26 +57,24 @@ def stratified_crash_sample(crashes: DataFrame, fraction: float = SAMPLE_FRACTIO
 
     Each crash gets a fixed pseudo-random key from a hash of its id and the
     seed, so the same data and seed always give the same sample, and the
-    sample only grows when ``fraction`` grows.  The per-county minimum is
-    taken from a small candidate set (keys below a cut that expects four times
-    the minimum), so no county is ever ranked in full; a county with fewer
-    candidates than the minimum (rare for large counties, impossible for
-    small ones, whose cut is 1) contributes all of its candidates.
+    sample only grows when ``fraction`` grows.  The per-county minimum is the
+    ``min_per_county`` smallest keys of the county: Spark limits each group
+    within every task before the shuffle (a window group limit), so no task
+    ever holds more than that many rows of a county however large it is.
+    ``county_crashes`` is the stratum size, for weighting.
     """
     cur = current_crashes(crashes, ["AMEND_NBR", "CRASH_TS", "CNTY_NAME"]).select(
         "CRASH_ID", "AMEND_NBR", "CRASH_TS", county(),
         (F.pmod(F.xxhash64("CRASH_ID", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("sample_key"))
-    # Read three times below (sizes, share, minimum): computed once.
+    # Read three times below (share, minimum, stratum sizes): computed once.
     checkpoint_root(crashes.sparkSession)
     cur = cur.checkpoint()
-    sizes = cur.groupBy("county").agg(F.count(F.lit(1)).alias("county_crashes"))
-    keyed = join_on(cur, sizes, ["county"])
-    by_share = keyed.where(F.col("sample_key") < fraction)
-    cut = F.least(F.lit(1.0), 4.0 * min_per_county / F.col("county_crashes") + 1e-9)
-    few = keyed.where(F.col("sample_key") < cut)
+    by_share = cur.where(F.col("sample_key") < fraction)
     window = Window.partitionBy("county").orderBy("sample_key", "CRASH_ID")
-    floor_rows = few.withColumn("_r", F.row_number().over(window)).where(F.col("_r") <= min_per_county).drop("_r")
-    return by_share.unionByName(floor_rows).distinct()
+    floor_rows = cur.withColumn("_r", F.row_number().over(window)).where(F.col("_r") <= min_per_county).drop("_r")
+    sample = by_share.unionByName(floor_rows).distinct()
+    sizes = cur.groupBy("county").agg(F.count(F.lit(1)).alias("county_crashes"))
+    return join_on(sample, sizes, ["county"])
 
 
 def stratified_crash_sample_job(spark: SparkSession, root: str) -> DataFrame:
