@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.sources.csv import load_charges, load_damages, load_persons, load_units
+from crashlens.session import work_dir
 from crashlens.sources.sinks import save_single_csv
+from crashlens.sources.tables import read_table
 
 # Saved reports: folder name and the analysis producing it.
 SAVED_ANSWERS = (
@@ -99,3 +101,22 @@ def crash_report(spark: SparkSession, persons_path: str, units_path: str, charge
     finally:
         persons.unpersist()
         units.unpersist()
+
+
+def crash_report_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """The standard report over the Parquet tables under ``root``, written to a new
+    folder under the shared checkpoint folder; returns the four printed answers."""
+    persons, units, charges, damages = (read_table(spark, root, n) for n in ("persons", "units", "charges", "damages"))
+    return crash_report_tables(spark, persons, units, charges, damages, work_dir(spark, "crash-report"))
+
+
+CRASH_REPORT_TABLES_SQL = f"""
+SELECT 'male_fatality_crashes' AS metric, (SELECT CAST(crash_count AS VARCHAR) FROM ({A.MALE_FATALITY_CRASHES_SQL})) AS value
+UNION ALL
+SELECT 'charged_two_wheelers', (SELECT CAST(unit_count AS VARCHAR) FROM ({A.CHARGED_TWO_WHEELERS_SQL}))
+UNION ALL
+SELECT 'top_female_crash_state', (SELECT DRVR_LIC_STATE_ID FROM ({A.TOP_FEMALE_CRASH_STATE_SQL}))
+UNION ALL
+SELECT 'severe_crashes_without_property_damage',
+       (SELECT CAST(crash_count AS VARCHAR) FROM ({A.SEVERE_CRASHES_WITHOUT_PROPERTY_DAMAGE_SQL}))
+"""
