@@ -9,6 +9,7 @@ the returned table does not depend on the released cache.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -74,9 +75,15 @@ def crash_report_tables(spark: SparkSession, persons: DataFrame, units: DataFram
         units = units.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = answers(persons, units, charges, damages, deduplicate=False)
-        for folder, name in SAVED_ANSWERS:
-            save_single_csv(results[name], f"{out_dir}/{folder}")
-        printed_summary(results).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
+        # The five outputs are independent jobs over the same cached tables;
+        # submitting them from separate threads lets Spark run them side by side.
+        writes = [lambda f=folder, n=name: save_single_csv(results[n], f"{out_dir}/{f}")
+                  for folder, name in SAVED_ANSWERS]
+        writes.append(lambda: printed_summary(results).coalesce(1).write.mode("overwrite")
+                      .parquet(f"{out_dir}/summary"))
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         if deduplicate:
             persons.unpersist()
