@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from crashlens.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -44,23 +42,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a leaf (src) and a centre (dst): every component is a star."""
-    centres = edges.select(F.col("dst").alias("node"))
-    leaves = edges.select(F.col("src").alias("node"))
-    return centres.join(leaves, "node", "left_semi").isEmpty()
+    """True when every leaf (src) has exactly one centre (dst) and no centre is itself a leaf."""
+    leaf = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+    centre = edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))
+    degrees = leaf.unionByName(centre).groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return degrees.where("out > 1 or (out = 1 and `in` = 1)").isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge; ``component`` is the smallest node id."""
     checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
-    rounds = 0
     while not _is_star_forest(e):
-        if rounds == max_rounds:
-            raise RuntimeError("connected components did not converge")
         e = _small_star(_large_star(e)).checkpoint()
-        rounds += 1
     leaves = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return leaves.unionByName(centres)
