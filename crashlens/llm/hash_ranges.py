@@ -34,3 +34,30 @@ def ranges(sorted_hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins in a sorted array."""
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted hashes, in six bytes each.
+
+    The upper two bytes stand together, where they hardly change and compress to nothing.
+    48 bits tell apart what one task or one pair of texts compares; they aren't meant to
+    number the distinct values of a whole corpus.
+    """
+    return (hashes >> np.uint64(48)).astype(np.uint16).tobytes() + (hashes >> np.uint64(16)).astype(np.uint32).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The hashes behind ``pack``, with zeros for the bits that it leaves out."""
+    n = len(packed) // 6
+    upper, lower = np.frombuffer(packed, np.uint16, n), np.frombuffer(packed, np.uint32, n, 2 * n)
+    return (upper.astype(np.uint64) << np.uint64(48)) | (lower.astype(np.uint64) << np.uint64(16))
+
+
+def pack_small(numbers: np.ndarray) -> bytes:
+    """Whole numbers in two bytes each, or in four if one needs them."""
+    return numbers.astype(np.uint32 if len(numbers) and numbers.max() > 65535 else np.uint16).tobytes()
+
+
+def unpack_small(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers behind ``pack_small``."""
+    return np.frombuffer(packed, np.uint32 if len(packed) == 4 * n else np.uint16).astype(np.uint32)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.hash_ranges import range_bits, ranges, run_starts
+from crashlens.llm.hash_ranges import pack, pack_small, range_bits, ranges, run_starts, unpack, unpack_small
 from crashlens.llm.words import mix, shingle_sets, slices, split_words
 from crashlens.operators.components import connected_components
 from crashlens.session import checkpoint_root
@@ -78,7 +78,7 @@ def _send_shingles(bits: int):
                 values = values[order]
                 block = (task << 32) + sent
                 sent += 1
-                rows = [(block, number, values[at].tobytes(), owner[at].tobytes(), None, None) for number, at in ranges(values, bits)]
+                rows = [(block, number, pack(values[at]), pack_small(owner[at]), None, None) for number, at in ranges(values, bits)]
                 rows.append((block, int(mix(np.array([block], np.uint64))[0] >> np.uint64(64 - bits)), None, None, nodes.tobytes(), sizes.tobytes()))
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _SENT_TYPES, strict=True)], names=_SENT)
     return send
@@ -92,10 +92,10 @@ def _keep_repeated(group: pa.Table) -> pa.Table:
     """Of a hash range, the shingles held by more than one node of the corpus, with the log of how many."""
     sent = group.to_pydict()
     rows = [(b, None, None, None, n, s) for b, n, s in zip(sent["block"], sent["nodes"], sent["sizes"], strict=True) if n is not None]
-    hashes = [np.frombuffer(x, np.uint64) for x in sent["hashes"] if x is not None]
+    hashes = [unpack(x) for x in sent["hashes"] if x is not None]
     if hashes:
         blocks = [b for b, x in zip(sent["block"], sent["hashes"], strict=True) if x is not None]
-        owners = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["owners"] if x is not None])
+        owners = np.concatenate([unpack_small(x, len(h)) for x, h in zip((x for x in sent["owners"] if x is not None), hashes, strict=True)])
         source = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(x) for x in hashes])
         hashes = np.concatenate(hashes)
         order = np.argsort(hashes, kind="stable")
@@ -110,7 +110,7 @@ def _keep_repeated(group: pa.Table) -> pa.Table:
         for i, b in enumerate(blocks):
             at = order[cuts[i] : cuts[i + 1]]
             if len(at):
-                rows.append((b, hashes[at].tobytes(), owners[at].tobytes(), count[cuts[i] : cuts[i + 1]].tobytes(), None, None))
+                rows.append((b, pack(hashes[at]), pack_small(owners[at]), count[cuts[i] : cuts[i + 1]].tobytes(), None, None))
     return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, _KEPT_TYPES, strict=True)], names=_KEPT)
 
 
@@ -125,7 +125,9 @@ def _choose_nodes(group: pa.Table) -> pa.Table:
     rows = []
     parts = [x for x in zip(sent["hashes"], sent["owners"], sent["counts"], strict=True) if x[0] is not None]
     if parts:
-        hashes, owners, counts = (np.concatenate([np.frombuffer(x[i], t) for x in parts]) for i, t in enumerate((np.uint64, np.uint32, np.uint8)))
+        hashes = np.concatenate([unpack(x[0]) for x in parts])
+        owners = np.concatenate([unpack_small(x[1], len(x[2])) for x in parts])
+        counts = np.concatenate([np.frombuffer(x[2], np.uint8) for x in parts])
         repeated = np.bincount(owners, minlength=len(nodes))
         single = sizes - repeated
         chosen = (repeated > 0) & (single < prefix_size(sizes))
