@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.hash_ranges import pack, pack_small, range_bits, ranges, run_starts, unpack, unpack_small
@@ -137,12 +137,31 @@ def _choose_nodes(group: pa.Table) -> pa.Table:
         hashes, owners = hashes[order], owners[order]
         cuts = np.searchsorted(owners, np.arange(len(nodes) + 1))
         holders = np.exp2(counts[order] / 8)
-        rows = [(int(nodes[i]), int(sizes[i]), int(single[i]), float(holders[cuts[i]]), hashes[cuts[i] : cuts[i + 1]].tobytes()) for i in np.flatnonzero(chosen)]
-    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, _NODE_TYPES, strict=True)], names=_NODE)
+        for i in np.flatnonzero(chosen).tolist():
+            own = hashes[cuts[i] : cuts[i + 1]]
+            rows.append((int(nodes[i]), int(sizes[i]), int(single[i]), float(holders[cuts[i]]), own.tobytes(), _sketch(own)))
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, _NODE_TYPES, strict=True)], names=_NODE)
 
 
-_NODE = ["node", "size", "single", "list_length", "shingles"]
-_NODE_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.binary()]
+_NODE = ["node", "size", "single", "list_length", "shingles", "sketch"]
+_NODE_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.binary(), pa.list_(pa.int64())]
+SKETCH_LONGS = 16
+
+
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """1,024 bits, each the parity of the shingles that fall on it.
+
+    Two sets differ by at least as many shingles as their sketches differ by bits.
+    """
+    odd = np.bincount((mix(shingles) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _may_link() -> Column:
+    """Whether pairs a, b pass two bounds that every link meets: on their sizes, and on how many shingles they don't share."""
+    shared = F.ceil(PERCENT * (F.col("a_n") + F.col("b_n")) / (100 + PERCENT))
+    bits = [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)]
+    return (F.col("a_single") + F.col("b_single") + sum(bits[1:], bits[0]) <= F.col("a_n") + F.col("b_n") - 2 * shared)
 
 
 def subset_keys(size: int, repeated: int, boundary: int, percent: int = PERCENT) -> int:
@@ -213,10 +232,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     bits = range_bits(named)
     nodes = (named.mapInArrow(_send_shingles(bits), "block long, range int, hashes binary, owners binary, nodes binary, sizes binary")
              .groupBy("range").applyInArrow(_keep_repeated, "block long, hashes binary, owners binary, counts binary, nodes binary, sizes binary")
-             .groupBy("block").applyInArrow(_choose_nodes, "node long, size int, single int, list_length double, shingles binary")
+             .groupBy("block").applyInArrow(_choose_nodes, "node long, size int, single int, list_length double, shingles binary, sketch array<long>")
              .dropDuplicates(["node"]).checkpoint())
     length = nodes.agg(F.avg("list_length")).first()[0] or 1.0
-    held = nodes.drop("list_length").mapInArrow(_keys(cheapest_boundary(length)), "key long, node long, size int, single int")
+    held = nodes.drop("list_length", "sketch").mapInArrow(_keys(cheapest_boundary(length)), "key long, node long, size int, single int")
     # The node with the fewest shingles of its own is the likeliest original of a group of edited copies.
     by_key = Window.partitionBy("key")
     lists = (held.withColumn("centre", F.min(F.struct("single", "node")).over(by_key)["node"])
@@ -228,10 +247,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     placed = (lists.where("held_by > 2").select("key", "node", "size").join(classes, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    placed = placed.join(split, "key").checkpoint()
-    left, right = (placed.select("key", F.col("node").alias(n), F.col("size").alias(f"{n}_n"), F.col("component").alias(f"{n}_in")) for n in "ab")
-    apart = (left.join(right, "key").where(f"a_in < b_in and a_n * 100 >= b_n * {PERCENT} and b_n * 100 >= a_n * {PERCENT}")
-             .select("a", "b").distinct().join(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    placed = placed.join(split, "key").join(nodes.select("node", "single", "sketch"), "node").checkpoint()
+    left, right = (placed.select("key", *(F.col(c).alias(f"{n}{of}") for c, of in (("node", ""), ("size", "_n"), ("single", "_single"), ("sketch", "_sketch"), ("component", "_in"))))
+                   for n in "ab")
+    apart = left.join(right.withColumnRenamed("key", "b_key"), (F.col("key") == F.col("b_key")) & F.expr("a_in < b_in") & _may_link()).select("a", "b").distinct()
     more = _links(apart, nodes).checkpoint()
     if not more.isEmpty():
         classes = connected_components(links.union(more))
