@@ -186,12 +186,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(files: DataFrame) -> DataFrame:
-    """The records of the archive files named in column ``path``, one task for each file.
+    """The records of the archive files named in column ``path``, each file in one task.
 
     A revisit has no payload, only its length and digest.  ``verified`` tells whether the digests of the
     block and of the payload match what was read.  A damaged or cut file raises an error.
     """
-    return files.select("path").repartition(F.col("path")).mapInArrow(_read, _RECORD)
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(_read, _RECORD)
 
 
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
