@@ -29,7 +29,7 @@ from crashlens.llm.words import mix, slices, text_bytes
 from crashlens.sources.tables import table_path
 
 #: At most so many labelled documents of each class are read to fit the model.
-SAMPLE_DOCUMENTS = 3000
+SAMPLE_DOCUMENTS = 2000
 WINDOW = 32
 ORDINARY_BYTES, TOXIC_BYTES = 4096, 2048
 LEVEL = 3
@@ -108,18 +108,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.measure(texts) @ self.weights, -30, 30)))
 
 
-def _strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _strings(data: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """A 22-bit hash of the string at each byte, and how many surroundings each hash has."""
-    n = len(data) - _STRING - _AROUND + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(1 << 22, np.int64)
-    hashed = np.zeros(n, np.uint64)
-    for i in range(_STRING + _AROUND):
-        if i == _STRING:
-            own = mix(hashed) >> np.uint64(42)
-        hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + data[i : i + n].astype(np.uint64) + np.uint64(1)
-    seen = np.unique(own << np.uint64(42) | mix(hashed) >> np.uint64(22))
-    return own.astype(np.int64), np.bincount((seen >> np.uint64(42)).astype(np.int64), minlength=1 << 22)
+    length = _STRING + _AROUND
+    strings, seen = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(data) - length + 1, piece):
+        some = data[start : start + piece + length - 1]
+        hashed = np.zeros(len(some) - length + 1, np.uint64)
+        for i in range(length):
+            if i == _STRING:
+                own = mix(hashed) >> np.uint64(42)
+            hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + some[i : i + len(hashed)] + np.uint64(1)
+        strings.append(own.astype(np.uint32))
+        seen.append(np.unique(own << np.uint64(42) | mix(hashed) >> np.uint64(22)))
+    surroundings = np.unique(np.concatenate(seen)) >> np.uint64(42)
+    return np.concatenate(strings), np.bincount(surroundings.astype(np.int32), minlength=1 << 22)
 
 
 def _content(passages: Counter, most: int) -> bytes:
@@ -149,12 +152,13 @@ def train(sample: list[tuple[str, int]], toxic_share: float) -> Model:
 
     Without documents of both classes, every score is 0.
     """
-    halves = [([t for t, y in sample[i::2] if y], [t for t, y in sample[i::2] if not y]) for i in (0, 1)]
+    toxic, ordinary = [t for t, y in sample if y], [t for t, y in sample if not y]
+    halves = [(toxic[i::2], ordinary[i::2]) for i in (0, 1)]
     if not all(x for half in halves for x in half):
         return Model(b"", b"", np.array([-30.0, *[0.0] * 2 * len(SAVINGS)]))
     model = Model(*train_dictionaries(*halves[0]), np.zeros(1 + 2 * len(SAVINGS)))
     bad, usual = halves[1]
-    x = model.measure(pa.array(bad + usual))
+    x = np.concatenate([model.measure(part.column("text")) for part in slices(pa.record_batch({"text": bad + usual}), most=2 << 20)])
     y = np.repeat([1.0, 0.0], [len(bad), len(usual)])
     counts = np.repeat([toxic_share * len(y) / len(bad), (1 - toxic_share) * len(y) / len(usual)], [len(bad), len(usual)])
     ridge = np.diag([1e-6, *[0.1] * (x.shape[1] - 1)])
