@@ -32,13 +32,14 @@ from crashlens.sources.tables import table_path
 SAMPLE_DOCUMENTS = 2000
 WINDOW = 32
 ORDINARY_BYTES, TOXIC_BYTES = 4096, 2048
-LEVEL = 3
 #: A window counts at each of these savings, in bytes.
 SAVINGS = (2, 3, 4, 5, 6, 8)
 #: Strings of this many bytes are compared between toxic and ordinary text; they count once for each different surrounding.
 _STRING, _AROUND = 7, 12
-#: A string is toxic text's own if it is this many standard deviations commoner there.
-_OWN = 5.0
+#: A string is toxic text's own if it is this many times and this many standard deviations commoner there.
+_TIMES, _DEVIATIONS = 4, 5.0
+#: Large hash tables, in which the strings of a dictionary don't displace each other.
+_PARAMETERS = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY, window_log=14, hash_log=14, chain_log=14, search_log=3, min_match=4, target_length=0, write_content_size=0, write_dict_id=0)
 _OPENING = bytes([1, 2, 3, 4, 5, 6, 7, 11, 12, 14, 15, 16, 17, 18, 19, 20])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,7 +74,8 @@ def _lengths(data: np.ndarray, bounds: np.ndarray, dictionaries) -> list[np.ndar
     opened[~of_opening] = data
     out = []
     for dictionary in dictionaries:
-        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+        dictionary.precompute_compress(compression_params=_PARAMETERS)
+        packer = zstandard.ZstdCompressor(compression_params=_PARAMETERS, dict_data=dictionary)
         parts = packer.multi_compress_to_buffer(zstandard.BufferWithSegments(opened, np.column_stack((starts, sizes)).astype(np.uint64)), threads=1)
         out.append(np.fromiter(map(len, parts), np.int32, len(parts)))
     return out
@@ -126,12 +128,17 @@ def _strings(data: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.nda
 
 
 def _content(passages: Counter, most: int) -> bytes:
-    """A dictionary's content: the passages that save most, the best last, where they cost least to refer to."""
-    chosen, size = [], 0
-    for passage, count in sorted(passages.items(), key=lambda x: (-x[1] * (len(x[0]) - 3), x[0])):
-        if count > 1 and size + len(passage) <= most:
+    """A dictionary's content: the commonest passages, the first of them last, where it costs least to refer to.
+
+    A passage that shares a string with a commoner one is left out, so inflected forms don't fill the dictionary.
+    """
+    chosen, size, held = [], 0, set()
+    for passage, count in sorted(passages.items(), key=lambda x: (-x[1], x[0])):
+        strings = {passage[i : i + _STRING] for i in range(max(1, len(passage) - _STRING + 1))}
+        if count > 1 and size + len(passage) <= most and not strings & held:
             chosen.append(passage)
             size += len(passage)
+            held |= strings
     return b"".join(chosen[::-1])
 
 
@@ -140,7 +147,7 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
     bad, usual = (_LOWER[np.frombuffer("\n".join(sorted(set(texts))).encode(), np.uint8)] for texts in (toxic, ordinary))
     (at, in_bad), (_, in_usual) = _strings(bad), _strings(usual)
     expected = in_usual * (len(bad) / max(1, len(usual)))
-    own = ((in_bad - expected) / np.sqrt(in_bad + expected + 1) > _OWN)[at]
+    own = ((in_bad > _TIMES * expected) & (in_bad - expected > _DEVIATIONS * np.sqrt(in_bad + expected + 1)))[at]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])).astype(np.int8)))
     data = bad.tobytes()
     passages = Counter(data[a : b - 1 + _STRING] for a, b in edges.reshape(-1, 2).tolist())
