@@ -1,7 +1,7 @@
 """Find benchmark items that leaked into documents, with SimHash fingerprints of item-sized windows.
 
-Every item is fingerprinted by its first and by its last shingles, as many as fit one of a
-few window sizes.  In a document, the window of each size at each word gets a fingerprint
+Every item is fingerprinted by its first, middle and last shingles, as many as fit one of a
+few window sizes, and a long item by its pieces too.  In a document, the window of each size at each word gets a fingerprint
 in the same way, from sums over ever longer runs of its shingles' hash bits.  A table over each 16-bit
 block of the items' fingerprints, with every value one bit away, finds all items whose
 fingerprint lies within 7 bits: at least one of the four blocks then differs by one bit at
@@ -31,6 +31,9 @@ RADIUS = 7
 ITEMS_AT_ONCE = 50_000
 #: Window sizes in shingles: powers of two, and half as much again.
 SIZES = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192])
+#: A changed word changes five shingles.  From this many shingles on, an item can have changed words and still be
+#: similar enough: one in 45 shingles.  Pieces of 16 shingles outnumber them, so one piece is as it was.
+_EDITED, _PIECE = 45, 16
 _BLOCKS = 4
 _SHINGLES_AT_ONCE = 1 << 14
 _LEAKS = "doc_id long, item_id long, start long, end long, similarity double"
@@ -132,7 +135,10 @@ def prepare(ids: list[int], texts: list[str]) -> list[Items]:
         by_size: dict[int, list[tuple[int, int, int]]] = {}
         for k, own in enumerate(shingles):
             size = int(SIZES[np.searchsorted(SIZES, len(own), "right") - 1])
-            for offset in {0, len(own) - size}:
+            prints = {(size, offset) for offset in (0, (len(own) - size) // 2, len(own) - size)}
+            if len(own) >= _EDITED:
+                prints |= {(_PIECE, offset) for offset in range(0, len(own) - _PIECE + 1, _PIECE)}
+            for size, offset in sorted(prints):
                 by_size.setdefault(size, []).append((int(next(fingerprints(own[offset : offset + size], [size]))[0]), k, offset))
         indexes = {}
         for size, rows in sorted(by_size.items()):
