@@ -58,7 +58,8 @@ def _table(rows: list[dict], schema: str) -> pa.Table:
 
 
 def _pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The hash of every token with the one before it, to 48 bits."""
+    """The hash of every token with the one before it; of all hashes, 48 bits count."""
+    tokens = tokens & ~np.uint64(0xFFFF)
     before = np.concatenate(([START], tokens[:-1]))
     before[np.cumsum(sizes) - sizes] = START
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~np.uint64(0xFFFF)
@@ -78,7 +79,7 @@ def _sender(bits: int):
                 block = (task << 32) + sent
                 sent += 1
                 own, index = np.unique(tokens, return_inverse=True)
-                rows = [{"block": block, "range": int(mix(np.array([block], np.uint64))[0] >> np.uint64(64 - bits)) * 2, "index": squeeze(index), "hashes": own.tobytes(),
+                rows = [{"block": block, "range": int(mix(np.array([block], np.uint64))[0] >> np.uint64(64 - bits)) * 2, "index": squeeze(index), "hashes": pack(own),
                          "docs": part.column("doc_id").to_numpy(zero_copy_only=False).tobytes(), "sizes": squeeze(sizes), "training": training.tobytes()}]
                 counts = np.bincount(index[learned], minlength=len(own))
                 rows += [{"block": block, "range": number * 2, "hashes": own[at].tobytes(), "counts": squeeze(counts[at])} for number, at in ranges(own, bits)]
@@ -120,7 +121,7 @@ def _in_text_order(group: pa.Table) -> pa.Table:
     block = next(x for x in rows if x["index"] is not None)
     answers = [np.concatenate([expand(x["counts"]) for x in rows if x["index"] is None and x["range"] % 2 == kind]) for kind in (0, 1)]
     index = expand(block["index"])
-    pairs = _pairs(np.frombuffer(block["counts"], np.uint64)[index], expand(block["sizes"]))
+    pairs = _pairs(unpack(block["counts"])[index], expand(block["sizes"]))
     in_order = np.unique(pairs, return_inverse=True)[1]
     return _table([block | {"words": squeeze(answers[0][index]), "pairs": squeeze(answers[1][in_order])}], _COUNTED)
 
