@@ -2,7 +2,7 @@
 
 Existence tests are written as ``left_semi`` / ``left_anti`` joins so that
 rows never multiply.  A key set is broadcast only when its size is proven
-(it comes from a ``limit`` of at most ``MAX_BROADCAST_ROWS`` rows); otherwise
+(it comes from a ``limit``, such as a top-k set); otherwise
 Spark's planner and adaptive execution choose the strategy from runtime sizes.
 """
 
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set that is broadcast on the strength of a proven row bound.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str], bound: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (NULL never matches).
@@ -27,7 +24,7 @@ def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str], bound:
     """
     on = [on] if isinstance(on, str) else list(on)
     right = keys.select(*on)
-    if bound is not None and bound <= MAX_BROADCAST_ROWS:
+    if bound is not None:
         right = F.broadcast(right)
     return df.join(right, on, "left_semi").select(*df.columns)
 

@@ -3,29 +3,24 @@
 A crash report can be amended; ``AMEND_NBR`` 0 is the original and higher
 numbers replace it.  The *current* crash is the highest version, the *first
 report* the lowest.  ``upsert_current_crashes`` keeps a persistent Parquet
-table holding the current version of every crash: it is bucketed by a hash of
-``CRASH_ID`` and only the buckets touched by an update are rewritten (dynamic
-partition overwrite), so a small update costs a small write.  The merge keeps
-the highest version per id, so replaying an update, or applying older
-versions after newer ones, changes nothing.
+table of them.  Every update adds a folder with its own newest versions and
+reading takes the highest version per id, so replaying an update, or applying
+older versions after newer ones, changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.operators.versions import first_versions, latest_versions
 from crashlens.schemas import CRASHES
-from crashlens.session import checkpoint_root, work_dir
+from crashlens.session import work_dir
 from crashlens.sources.tables import conform, read_table
 
-CURRENT_TABLE_BUCKETS = 64
-
 
 def current_crashes(crashes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per CRASH_ID: its highest-numbered version (``columns`` to keep, default all)."""
@@ -52,52 +47,28 @@ WHERE rn = 1
 """
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("CRASH_ID"), F.lit(buckets)).cast("int")
-
-
-def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFrame,
-                           buckets: int = CURRENT_TABLE_BUCKETS) -> DataFrame:
-    """Merge crash versions ``updates`` into the current-crash table at ``table_path``.
+def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFrame, update_id: str | None = None) -> DataFrame:
+    """Merge crash versions ``updates`` into the current-crash table at ``table_path`` and return the table.
 
-    New ids are inserted, older versions replaced, repeats ignored.  Returns
-    the table as stored after the merge.  Choose ``buckets`` so that one
-    bucket holds a few hundred megabytes: an update rewrites only the buckets
-    its crash ids fall into.  The bucket count must stay the same for a table.
+    New ids are inserted, older versions replaced, repeats ignored.  An update is written to a folder of its
+    own, so it costs no more than its own rows and a stop halfway harms nothing stored before.  Repeating an
+    update with the same ``update_id`` replaces only what that update wrote.
     """
-    checkpoint_root(spark)
-    updates = conform(updates, CRASHES).withColumn("bucket", _bucket(buckets))
-    existing = _stored(spark, table_path)
-    if existing is None:
-        merged_input = updates
-    else:
-        touched = updates.select("bucket").distinct()
-        merged_input = existing.join(touched, "bucket", "left_semi").unionByName(updates)
-    merged = latest_versions(merged_input.drop("bucket"), "CRASH_ID", "AMEND_NBR").withColumn("bucket", _bucket(buckets))
-    # Materialise before overwriting the folder the merge reads from.
-    merged = merged.checkpoint()
-    # Balanced tasks whatever the bucket sizes; each file a sorted run of crash ids.
-    (merged.repartitionByRange("bucket", "CRASH_ID").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+    newest = latest_versions(conform(updates, CRASHES), "CRASH_ID", "AMEND_NBR")
+    newest.write.mode("overwrite").parquet(f"{table_path}/update={update_id or uuid.uuid4().hex}")
     return read_current_table(spark, table_path)
 
 
-_STORED_SCHEMA = T.StructType([*CRASHES.fields, T.StructField("bucket", T.IntegerType())])
-
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-crash table: the highest stored version of every crash; empty when nothing has been merged yet.
 
-def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
+    After very many updates, write this result as the first update of a new table to read fewer rows.
+    """
     try:
-        return spark.read.schema(_STORED_SCHEMA).parquet(table_path)
+        stored = spark.read.schema(CRASHES).option("recursiveFileLookup", "true").parquet(table_path)
     except AnalysisException:  # no table written yet
-        return None
-
-
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-crash table as stored; empty when nothing has been merged yet."""
-    stored = _stored(spark, table_path)
-    if stored is None:
         return spark.createDataFrame([], CRASHES)
-    return conform(stored, CRASHES)
+    return latest_versions(stored, "CRASH_ID", "AMEND_NBR")
 
 
 def crash_versions_current_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 Jobs that write tables, checkpoints or streaming progress need a folder that
 every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; the helpers below read it from the session and only
-create a private folder when the session runs in local mode without one (as in
-tests and single-machine runs).
+``spark.checkpoint.dir``; without that setting, the helpers below use a folder
+in the warehouse (``spark.sql.warehouse.dir``), which executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,19 +37,13 @@ STARTUP_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only in local mode."""
+    """Return the shared checkpoint folder: the configured one, or one in the warehouse."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="crashlens-")
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 

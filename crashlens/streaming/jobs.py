@@ -2,8 +2,8 @@
 
 Exactly-once results come from two mechanisms: the Parquet file sink commits
 each micro-batch once through its metadata log (a batch re-run after a crash
-is recognised and skipped), and ``foreachBatch`` writers are idempotent (they
-merge by key, so replaying a batch gives the same table).  State that must
+is recognised and skipped), and ``foreachBatch`` writers give every batch a
+folder named after its number, so a replayed batch replaces only its own rows.  State that must
 outlive a batch - rows already seen, crashes already counted per day - lives
 in Spark's checkpointed state store.
 """
@@ -18,20 +18,21 @@ from pyspark.sql import types as T
 from crashlens.functions.time import MICROS_PER_DAY, is_late, micros_between, utc_date
 from crashlens.plans.current import upsert_current_crashes
 from crashlens.schemas import TABLES
-from crashlens.session import checkpoint_root
 
-DEFAULT_FILES_PER_BATCH = 1
 LATENESS_ALLOWANCE = "30 days"
 
 
-def arriving(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+def arriving(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None,
+             bytes_per_batch: str | None = None) -> DataFrame:
     """Stream of table ``table`` rows from Parquet files arriving in ``source_dir``.
 
     Files are found in sub-folders too, and only the table's own columns are
     kept: folder names of the form ``key=value`` never add partition columns.
+    A micro-batch takes all files that wait, or as many as the limits allow.
     """
     schema = TABLES[table]
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    return (spark.readStream.schema(schema).options(**{k: v for k, v in limits.items() if v is not None})
             .option("recursiveFileLookup", "true").parquet(source_dir).select(*schema.fieldNames()))
 
 
@@ -48,7 +49,7 @@ def current_crash_upsert(stream: DataFrame, table_path: str, checkpoint: str) ->
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_crashes(spark, table_path, batch)
+        upsert_current_crashes(spark, table_path, batch, f"batch-{batch_id}")
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -73,38 +74,30 @@ def append_exactly_once(stream: DataFrame, target: str, checkpoint: str) -> Stre
 
 
 # --------------------------------------------------------------- daily crash counts
-def _merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None:
-    """Replace the rows of ``updates``' keys in the small result table at ``path``."""
-    checkpoint_root(spark)
-    try:
-        old = spark.read.parquet(path)
-        merged = old.join(updates.select(key), key, "left_anti").unionByName(updates)
-    except Exception:  # first batch: no table yet
-        merged = updates
-    merged = merged.checkpoint()
-    merged.coalesce(1).write.mode("overwrite").parquet(path)
-
-
 def daily_crash_counts(stream: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
     """Live distinct-crash counts per UTC crash day; late reports still update their day.
 
     Each (day, crash) pair is counted once through streaming deduplication;
-    the day counts of every micro-batch replace earlier counts of those days
-    in the result table (idempotent on replay).
+    the day counts of every micro-batch go to a folder of their own.  Read the
+    result with ``read_daily_counts``.
     """
-    spark = stream.sparkSession
     counts = (stream.where(F.col("CRASH_TS").isNotNull())
               .select(utc_date("CRASH_TS").alias("day"), "CRASH_ID")
               .dropDuplicates(["day", "CRASH_ID"])
               .groupBy("day").agg(F.count(F.lit(1)).alias("crashes")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, result_path, batch, "day")
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_daily_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest count of every day; counts only grow, so it is the largest."""
+    return spark.read.parquet(result_path).groupBy("day").agg(F.max("crashes").alias("crashes"))
+
+
 def daily_crash_counts_watermarked(stream: DataFrame, target: str, checkpoint: str,
                                    lateness: str = LATENESS_ALLOWANCE) -> StreamingQuery:
     """Final distinct-crash counts per UTC crash day, emitted once a day is older

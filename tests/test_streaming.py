@@ -107,5 +107,5 @@ def test_watermarked_counts_drop_reports_past_the_allowance(spark, tmp_path):
     _arrive(rows([(4, day40)]), src, 1)  # moves the watermark past day 1
     _arrive(rows([(6, day40)]), src, 2)  # day 1 is final and emitted after this batch
     _arrive(rows([(5, day1)]), src, 3)  # a report for day 1 arriving after that is dropped
-    got = [tuple(r) for r in Q.stream_daily_counts_watermarked(spark, src, out, ckpt).collect()]
+    got = [tuple(r) for r in Q.stream_daily_counts_watermarked(spark, src, out, ckpt, files_per_batch=1).collect()]
     assert got == [(day1.date(), 3)]
