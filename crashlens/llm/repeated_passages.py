@@ -2,14 +2,16 @@
 
 Of every run of 35 successive word positions, only the suffix whose next 16 words hash
 lowest is kept.  The choice depends on content alone, so two copies of a passage keep the
-same suffixes.  These are sorted, neighbours that begin alike are compared, and their match
-is extended to both sides.  Overlapping matches join into one passage.
+same suffixes.  Suffixes that begin alike are compared by every window of 50 words that
+holds their first 16: each window is sorted among all others, so copies meet however many
+documents share a part of the passage.  Overlapping matches join into one passage.
 
 How it scales: a kept suffix carries the codes of the words around it, so texts are read
-once and never shuffled.  Suffixes travel packed by hash range.  A task first compares its
-own suffixes, and of a passage that it holds many times it passes on only the first, so a
-passage that a third of all documents share costs a few suffixes for each task.  Each word around a suffix has a 16-bit code;
-at the end of a match, two different words pass for equal once in 65,000 cases.
+once in full and never shuffled.  Suffixes travel packed by hash range.  A task first compares its
+own suffixes, and passes on only those with a window that it hasn't found in an earlier document.
+Where very many suffixes begin alike, their windows travel instead, each to the range of its
+own hash, so a phrase that a third of all documents share doesn't fill one task.  Each word around
+a suffix has a 16-bit code; at the end of a match, two different words pass for equal once in 65,000 cases.
 """
 
 from __future__ import annotations
@@ -21,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.hash_ranges import pack, range_bits, ranges, unpack
-from crashlens.llm.words import slices, split_words, window_hashes
+from crashlens.llm.hash_ranges import pack, range_bits, ranges, run_starts, unpack
+from crashlens.llm.words import mix, slices, split_words, window_hashes
 from crashlens.sources.tables import table_path
 
 LEAST_WORDS = 50
 HEAD = 16
 SPAN = LEAST_WORDS - HEAD + 1
 AROUND = LEAST_WORDS - HEAD
-#: A task passes on all suffixes of a passage that it holds so few times.
+#: A task passes on all suffixes with a head that it holds so few times.
 FEW = 8
+#: Suffixes with a head that so many share are sent window by window.  One document in SAMPLED is read to find these heads.
+FREQUENT, SAMPLED = 1000, 16
 
 
 def kept_suffixes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,16 +67,21 @@ class Suffixes:
     def __len__(self) -> int:
         return len(self.heads)
 
-    def in_order(self) -> Suffixes:
-        """Sorted as suffixes: by head, then by the words that follow."""
-        following = np.zeros((len(self), 4 * -(-AROUND // 4)), ">u2")
-        following[:, :AROUND] = self.right
-        keys = following.view(">u8").astype(np.uint64)
-        return self[np.lexsort((self.docs, *keys.T[::-1], self.heads))]
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every window of 50 words around a head: its suffix, how many words lie before the head, and its hash."""
+        weights = mix(np.arange(1, 2 * AROUND + 1, dtype=np.uint64)) | np.uint64(1)
+        sums = np.zeros((2, len(self), AROUND + 1), np.uint64)
+        np.cumsum(self.left * weights[:AROUND], axis=1, out=sums[0, :, 1:])
+        np.cumsum(self.right * weights[AROUND:], axis=1, out=sums[1, :, 1:])
+        before = np.arange(AROUND + 1)
+        whole = (before <= np.count_nonzero(self.left, axis=1)[:, None]) & (AROUND - before <= np.count_nonzero(self.right, axis=1)[:, None])
+        owner, before = np.nonzero(whole)
+        return owner, before, mix(mix(self.heads[owner] + before.astype(np.uint64)) + sums[0, owner, before] + sums[1, owner, AROUND - before])
 
-    def shared(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many words suffixes a and b share before and after their heads."""
-        return tuple(np.logical_and.accumulate((x[a] == x[b]) & (x[a] > 0), axis=1).sum(axis=1) for x in (self.left, self.right))
+
+def _short(heads: np.ndarray) -> np.ndarray:
+    """Heads as they are after ``pack`` and ``unpack``."""
+    return heads & ~np.uint64(0xFFFF)
 
 
 def _suffixes(part: pa.RecordBatch) -> Suffixes:
@@ -85,70 +94,103 @@ def _suffixes(part: pa.RecordBatch) -> Suffixes:
     before, after = places[:, None] - 1 - steps, places[:, None] + HEAD + steps
     left = np.where(before >= start[:, None], codes[before + AROUND], 0).astype(np.uint16)
     right = np.where(after < end[:, None], codes[after + AROUND], 0).astype(np.uint16)
-    return Suffixes(heads & ~np.uint64(0xFFFF), part.column("doc_id").to_numpy()[owner], (places - start).astype(np.int32), left, right)
+    return Suffixes(_short(heads), part.column("doc_id").to_numpy()[owner], (places - start).astype(np.int32), left, right)
+
 
+def smallest_holders(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window the smallest document that holds an equal one."""
+    if not len(windows):
+        return docs
+    order = np.argsort(windows)
+    runs = run_starts(windows[order])
+    out = np.empty_like(docs)
+    out[order] = np.repeat(np.minimum.reduceat(docs[order], runs), np.diff(np.append(runs, len(order))))
+    return out
 
-def matches(s: Suffixes) -> tuple[np.ndarray, np.ndarray]:
-    """Compare sorted suffixes with their neighbours.
 
-    Returns rows (document, first word, word after the last, earlier document), and which suffixes needn't be
-    compared again.  A suffix is compared with its neighbours and with the suffix of the smallest document in its
-    run of neighbours, and yields to those from smaller documents.
+def matches(s: Suffixes) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Find the windows that suffixes share with a smaller document.
+
+    Returns rows (document, first word, word after the last, earlier document), one for each suffix with such
+    windows, which overlap; and all other windows, as ``Suffixes.windows`` does.
     """
-    if len(s) < 2:
-        return np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
-    alike = np.flatnonzero(s.heads[1:] == s.heads[:-1])
-    before, after = s.shared(alike, alike + 1)
-    linked = np.zeros(len(s), bool)
-    linked[alike[before + after >= AROUND] + 1] = True
-    run = np.cumsum(~linked) - 1
-    by_document = np.lexsort((s.docs, run))
-    keeper = by_document[np.flatnonzero(np.diff(run[by_document], prepend=-1))][run]
-    found, longest = [], np.full((2, len(s)), -1)
-    each = np.arange(len(s))
-    for other in (keeper, np.maximum(each - 1, 0), np.minimum(each + 1, len(s) - 1)):
-        rows = np.flatnonzero((run[other] == run) & (s.docs[other] < s.docs))
-        before, after = s.shared(rows, other[rows])
-        good = (before + after >= AROUND) & ((before > longest[0, rows]) | (after > longest[1, rows]))
-        rows, before, after = rows[good], before[good], after[good]
-        longest[:, rows] = np.maximum(longest[:, rows], (before, after))
-        found.append(np.column_stack((s.docs[rows], s.places[rows] - before, s.places[rows] + HEAD + after, s.docs[other[rows]])))
-    settled = (longest[0] >= 0) & (np.bincount(run)[run] > FEW)
-    return np.concatenate(found).astype(np.int64), np.flatnonzero(settled)
-
-
-def _sender(bits: int):
+    owner, before, windows = s.windows()
+    docs = s.docs[owner]
+    holder = smallest_holders(windows, docs)
+    shared = holder < docs
+    rest = tuple(x[~shared] for x in (owner, before, windows))
+    if not shared.any():
+        return np.zeros((0, 4), np.int64), rest
+    owner, before, holder = owner[shared], before[shared], holder[shared]
+    at = run_starts(owner)
+    each = owner[at]
+    return np.column_stack((s.docs[each], s.places[each] - np.maximum.reduceat(before, at), s.places[each] + LEAST_WORDS - np.minimum.reduceat(before, at), np.minimum.reduceat(holder, at))).astype(np.int64), rest
+
+
+def _count_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, most=4 << 20):
+            words = split_words(part.column("text"))
+            heads, n = np.unique(_short(kept_suffixes(words.hashes, words.first)[1]), return_counts=True)
+            yield pa.record_batch([pa.array(heads.view(np.int64)), pa.array(n.astype(np.int64))], names=["head", "n"])
+
+
+def frequent_heads(docs: DataFrame) -> np.ndarray:
+    """Heads that about ``FREQUENT`` suffixes or more share, sorted.  They decide only how suffixes travel."""
+    counts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(_count_heads, "head long, n long").groupBy("head").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r["head"] for r in counts.where(F.col("n") >= FREQUENT / SAMPLED).collect()], np.int64).view(np.uint64))
+
+
+def _sender(bits: int, frequent: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=4 << 20):
-                s = _suffixes(part).in_order()
+                s = _suffixes(part)
                 if not len(s):
                     continue
-                found, settled = matches(s)
-                s = s[np.setdiff1d(np.arange(len(s)), settled)]
-                rows = [(number, pack(s.heads[at]), *(x[at].tobytes() for x in (s.docs, s.places, s.left, s.right)), None) for number, at in ranges(s.heads, bits)]
+                s = s[np.argsort(s.heads, kind="stable")]
+                runs = run_starts(s.heads)
+                held = np.repeat(np.diff(np.append(runs, len(s))), np.diff(np.append(runs, len(s))))
+                common = np.isin(s.heads, frequent)
+                compared = np.flatnonzero((held > 1) | common)
+                found, (owner, before, windows) = matches(s[compared])
+                owner = compared[owner]
+                passed_on = held <= FEW
+                passed_on[owner] = True
+                alone = s[passed_on & ~common]
+                rows = [(number, pack(alone.heads[at]), *(x[at].tobytes() for x in (alone.docs, alone.places, alone.left, alone.right)), None, None) for number, at in ranges(alone.heads, bits)]
+                spread = np.flatnonzero(common[owner])
+                spread = spread[np.argsort(windows[spread])]
+                owner, before, windows = owner[spread], before[spread], windows[spread]
+                docs, places = s.docs[owner], (s.places[owner] - before).astype(np.int32)
+                rows += [(number, None, docs[at].tobytes(), places[at].tobytes(), None, None, windows[at].tobytes(), None) for number, at in ranges(windows, bits)]
                 if len(found):
-                    rows.append((int(found[0, 0]) % (1 << bits), *[None] * 5, found.tobytes()))
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 6], strict=True)], names=_SENT)
+                    rows.append((int(found[0, 0]) % (1 << bits), *[None] * 6, found.tobytes()))
+                if rows:
+                    yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 7], strict=True)], names=_SENT)
     return send
 
 
-_SENT = ["range", "heads", "docs", "places", "before", "after", "found"]
+_SENT = ["range", "heads", "docs", "places", "before", "after", "windows", "found"]
 
 
 def _match_range(group: pa.Table) -> pa.Table:
-    sent = [x for x in zip(*(group.column(c).to_pylist() for c in _SENT[1:]), strict=True)]
-    found = [np.frombuffer(x[5], np.int64).reshape(-1, 4) for x in sent if x[5] is not None]
-    sent = [x for x in sent if x[5] is None]
-    if sent:
-        heads = np.concatenate([unpack(x[0]) for x in sent])
+    sent = list(zip(*(group.column(c).to_pylist() for c in _SENT[1:]), strict=True))
+    found = [np.frombuffer(x[6], np.int64).reshape(-1, 4) for x in sent if x[6] is not None]
+    joined = lambda rows, i, kind: np.concatenate([np.frombuffer(x[i], kind) for x in rows])
+    if spread := [x for x in sent if x[5] is not None]:
+        docs, places = joined(spread, 1, np.int64), joined(spread, 2, np.int32)
+        holder = smallest_holders(joined(spread, 5, np.uint64), docs)
+        found.append(np.column_stack((docs, places, places + LEAST_WORDS, holder))[holder < docs])
+    if alone := [x for x in sent if x[0] is not None]:
+        heads = np.concatenate([unpack(x[0]) for x in alone])
         order = np.argsort(heads, kind="stable")
         same = np.concatenate(([False], heads[order][1:] == heads[order][:-1], [False]))
         repeated = np.zeros(len(heads), bool)
         repeated[order[same[1:] | same[:-1]]] = True
-        docs, places = (np.concatenate([np.frombuffer(x[i], t) for x in sent])[repeated] for i, t in ((1, np.int64), (2, np.int32)))
-        left, right = (np.concatenate([np.frombuffer(x[i], np.uint16) for x in sent]).reshape(-1, AROUND)[repeated] for i in (3, 4))
-        found.append(matches(Suffixes(heads[repeated], docs, places, left, right).in_order())[0])
+        docs, places = joined(alone, 1, np.int64)[repeated], joined(alone, 2, np.int32)[repeated]
+        left, right = (joined(alone, i, np.uint16).reshape(-1, AROUND)[repeated] for i in (3, 4))
+        found.append(matches(Suffixes(heads[repeated], docs, places, left, right))[0])
     found = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
     return pa.table(list(found.T.copy()), names=["doc_id", "start", "end", "earlier_doc_id"])
 
@@ -161,7 +203,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     no part, and rows that repeat a doc_id aren't compared with each other.  Other columns are ignored.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = (docs.mapInArrow(_sender(range_bits(docs)), "range int, heads binary, docs binary, places binary, before binary, after binary, found binary")
+    found = (docs.mapInArrow(_sender(range_bits(docs), frequent_heads(docs)), "range int, heads binary, docs binary, places binary, before binary, after binary, windows binary, found binary")
              .groupBy("range").applyInArrow(_match_range, "doc_id long, start long, end long, earlier_doc_id long"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

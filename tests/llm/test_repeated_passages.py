@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from itertools import count
 
+import pytest
+
+from crashlens.llm import repeated_passages as module
 from crashlens.llm.repeated_passages import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, spans string"
@@ -41,6 +44,19 @@ def test_matches_comparing_all_pairs(spark):
     assert found == {i: w for i, w in expected.items() if w}
 
 
+@pytest.mark.parametrize("frequent", [1, 1000])
+def test_copies_that_end_in_a_common_phrase(spark, monkeypatch, frequent):
+    monkeypatch.setattr(module, "FREQUENT", frequent)
+    word = count()
+    new = lambda n: [f"w{next(word)}" for _ in range(n)]
+    phrase = new(40)
+    passages = [new(10) + phrase for _ in range(40)]
+    texts = [new(40) + p for p in passages] + [new(60) + phrase for _ in range(200)] + [new(40) + p for p in passages]
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {tuple(r) for r in repeated_passages(docs).select("doc_id", "start", "end", "earlier_doc_id").collect()}
+    assert found == {(240 + i, 40, 90, i) for i in range(40)}
+
+
 def test_cut_leaves_each_passage_once(spark):
     docs = corpus(3)
     rows = without_repeats(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)).collect()
