@@ -1,11 +1,11 @@
 """Find benchmark items that leaked into documents, with SimHash fingerprints of item-sized windows.
 
 Every item is fingerprinted by its first, middle and last shingles, as many as fit one of a
-few window sizes, and a long item by its pieces too.  In a document, the window of each size at each word gets a fingerprint
+few window sizes, and by windows of which any edit that leaves it similar enough spares one.  In a document, the window of each size at each word gets a fingerprint
 in the same way, from sums over ever longer runs of its shingles' hash bits.  A table over each 16-bit
 block of the items' fingerprints, with every value one bit away, finds all items whose
 fingerprint lies within 7 bits: at least one of the four blocks then differs by one bit at
-most.  The passage around each hit is then compared with the whole item, shingle by
+most.  Spared windows are looked up by their whole fingerprint.  The passage around each hit is then compared with the whole item, shingle by
 shingle, each weighted by how often it occurs.
 
 How it scales: documents are read once and neither shuffled nor grouped, however many
@@ -31,9 +31,10 @@ RADIUS = 7
 ITEMS_AT_ONCE = 50_000
 #: Window sizes in shingles: powers of two, and half as much again.
 SIZES = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192])
-#: A changed word changes five shingles.  From this many shingles on, an item can have changed words and still be
-#: similar enough: one in 45 shingles.  Pieces of 16 shingles outnumber them, so one piece is as it was.
-_EDITED, _PIECE = 45, 16
+#: A similar passage lacks one in nine of an item's shingles at most.  A word changed inside an item changes five
+#: shingles, so only an item of 45 or more can have one; of its shingles, 20 in a row are then as they were, and hold
+#: one of the windows of 16 that begin at every fifth.  A shorter item can only be changed at its ends.
+_LOST, _EDITED, _WINDOW, _STEP = 9, 45, 16, 5
 _BLOCKS = 4
 _SHINGLES_AT_ONCE = 1 << 14
 _LEAKS = "doc_id long, item_id long, start long, end long, similarity double"
@@ -87,6 +88,32 @@ class BlockIndex:
         return pairs // len(self.prints), pairs % len(self.prints)
 
 
+class EqualIndex:
+    """Fingerprints of one window size, found by equal ones."""
+
+    def __init__(self, prints: np.ndarray):
+        self.order = np.argsort(prints, kind="stable")
+        self.prints = prints[self.order]
+        self.known = np.zeros(1 << 20, bool)
+        self.known[prints >> np.uint64(44)] = True
+
+    def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (window, fingerprint) that are equal."""
+        at = np.flatnonzero(self.known[windows >> np.uint64(44)])
+        low, high = (np.searchsorted(self.prints, windows[at], side) for side in ("left", "right"))
+        count = high - low
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(at, count), self.order[np.repeat(low, count) + within]
+
+
+def spared_windows(n: int) -> list[tuple[int, int]]:
+    """(size, offset) of windows of an item of ``n`` shingles, one of which is whole in every similar passage."""
+    if n >= _EDITED:
+        return [(_WINDOW, offset) for offset in range(0, n - _WINDOW + 1, _STEP)]
+    size = int(SIZES[np.searchsorted(SIZES, n - 2 * (n // _LOST), "right") - 1])
+    return [(size, (n - size) // 2)]
+
+
 @dataclass
 class Items:
     """Benchmark items that have shingles of one length, with an index for each window size in use."""
@@ -94,26 +121,29 @@ class Items:
     words: int
     ids: list[int]
     shingles: list[np.ndarray]
-    indexes: dict[int, tuple[BlockIndex, np.ndarray, np.ndarray]]
+    indexes: dict[int, list[tuple[BlockIndex | EqualIndex, np.ndarray, np.ndarray]]]
 
     def leaks(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """(text, item id, first word, word after the last, similarity) of every leaked item in some texts' word hashes."""
         grams = window_hashes(hashes, self.words)
         widest = max(self.indexes)
-        best: dict[tuple[int, int], list] = {}
+        hits = []
         for at in range(0, len(grams), _SHINGLES_AT_ONCE):
             some = grams[at : at + _SHINGLES_AT_ONCE + widest - 1]
-            for (size, (index, item, offset)), windows in zip(self.indexes.items(), fingerprints(some, self.indexes), strict=True):
-                places, prints = index.search(windows[:_SHINGLES_AT_ONCE])
-                places = places + at
-                text = np.searchsorted(first, places, "right") - 1
-                inside = places + size + self.words - 1 <= first[text + 1]
-                for i, place, text_ in zip(item[prints[inside]].tolist(), (places - offset[prints])[inside].tolist(), text[inside].tolist(), strict=True):
-                    own = self.shingles[i]
-                    a, b = max(place, int(first[text_])), min(place + len(own), int(first[text_ + 1]) - self.words + 1)
-                    similarity = weighted_similarity(own, grams[a:b])
-                    if similarity >= LEAST_SIMILARITY:
-                        best.setdefault((text_, i), []).append((-similarity, a - int(first[text_]), b - int(first[text_]) + self.words - 1))
+            for (size, indexes), windows in zip(self.indexes.items(), fingerprints(some, self.indexes), strict=True):
+                for index, item, offset in indexes:
+                    places, prints = index.search(windows[:_SHINGLES_AT_ONCE])
+                    places = places + at
+                    text = np.searchsorted(first, places, "right") - 1
+                    inside = places + size + self.words - 1 <= first[text + 1]
+                    hits.append(np.column_stack((text, item[prints], places - offset[prints]))[inside])
+        best: dict[tuple[int, int], list] = {}
+        for text_, i, place in sorted(set(map(tuple, np.concatenate(hits).tolist()))) if hits else ():
+            own = self.shingles[i]
+            a, b = max(place, int(first[text_])), min(place + len(own), int(first[text_ + 1]) - self.words + 1)
+            similarity = weighted_similarity(own, grams[a:b])
+            if similarity >= LEAST_SIMILARITY:
+                best.setdefault((text_, i), []).append((-similarity, a - int(first[text_]), b - int(first[text_]) + self.words - 1))
         for (text_, i), passages in sorted(best.items()):
             kept: list[tuple[int, int]] = []
             for negative, a, b in sorted(set(passages)):
@@ -132,18 +162,20 @@ def prepare(ids: list[int], texts: list[str]) -> list[Items]:
     out = []
     for length, items in by_length.items():
         shingles = [window_hashes(words.hashes[words.first[i] : words.first[i + 1]], length) for i in items]
-        by_size: dict[int, list[tuple[int, int, int]]] = {}
+        by_size: dict[int, dict[type, list[tuple[int, int, int]]]] = {}
         for k, own in enumerate(shingles):
             size = int(SIZES[np.searchsorted(SIZES, len(own), "right") - 1])
-            prints = {(size, offset) for offset in (0, (len(own) - size) // 2, len(own) - size)}
-            if len(own) >= _EDITED:
-                prints |= {(_PIECE, offset) for offset in range(0, len(own) - _PIECE + 1, _PIECE)}
-            for size, offset in sorted(prints):
-                by_size.setdefault(size, []).append((int(next(fingerprints(own[offset : offset + size], [size]))[0]), k, offset))
+            near = {(size, offset) for offset in (0, (len(own) - size) // 2, len(own) - size)}
+            for kind, windows in ((BlockIndex, sorted(near)), (EqualIndex, spared_windows(len(own)))):
+                for size in sorted({size for size, _ in windows}):
+                    prints = next(fingerprints(own, [size]))
+                    by_size.setdefault(size, {}).setdefault(kind, []).extend((int(prints[offset]), k, offset) for _, offset in windows)
         indexes = {}
-        for size, rows in sorted(by_size.items()):
-            prints, item, offset = zip(*rows, strict=True)
-            indexes[size] = (BlockIndex(np.array(prints, np.uint64)), np.array(item), np.array(offset))
+        for size, kinds in sorted(by_size.items()):
+            indexes[size] = []
+            for kind, rows in kinds.items():
+                prints, item, offset = zip(*rows, strict=True)
+                indexes[size].append((kind(np.array(prints, np.uint64)), np.array(item), np.array(offset)))
         out.append(Items(length, [ids[i] for i in items], shingles, indexes))
     return out
 

@@ -41,3 +41,18 @@ def test_finds_whole_and_edited_items(spark):
     kept = {r.doc_id for r in without_leaks(table, benchmark).collect()}
     assert kept == {d[0] for d in docs} - {d for d, _ in pairs}
     assert leaked_items(table, benchmark.limit(0)).collect() == [] == leaked_items(table.limit(0), benchmark).collect()
+
+
+def test_finds_every_similar_edit_of_all_lengths(spark):
+    number = count()
+    new = lambda n: [f"w{next(number)}" for _ in range(n)]
+    items = {n: new(n) for n in range(5, 61)}
+    docs, expected = [], set()
+    for n, item in items.items():
+        for changed in [(), *((i,) for i in range(n)), *((i, n - 1 - j) for i in range(3) for j in range(3))]:
+            passage = [f"e{next(number)}" if i in changed else w for i, w in enumerate(item)]
+            if similarity(item, passage) >= 0.8:
+                expected.add((len(docs), n))
+                docs.append((len(docs), " ".join([*new(20), *passage, *new(20)]), "x"))
+    benchmark = spark.createDataFrame([(n, " ".join(x), "y") for n, x in items.items()], ITEMS)
+    assert {(r.doc_id, r.item_id) for r in leaked_items(spark.createDataFrame(docs, DOCS), benchmark).collect()} == expected
