@@ -1,4 +1,4 @@
-"""Similarity join of documents on their word shingles, as classes of linked documents.
+"""Similarity join of documents on their word shingles: each document's number of links, and its class of linked documents.
 
 Two documents link when their sets of five-word shingles have a Jaccard similarity of at
 least 0.8.  The join is size-aware.  A small set is looked up by its subsets of the size
@@ -11,6 +11,8 @@ range; only those that occur more than once go on, and only for documents in whi
 shingles are unique that a partner can exist.  Equal sets count as one node, so a group of
 copies adds nothing.  Within a list, nodes are first compared with the list's most central
 one; only nodes that are still in different classes are then compared with each other.
+Links are counted within classes, where all of them lie.  A large class is cut into parts,
+and each two parts are compared in a group of their own, without a row for each pair.
 """
 
 from __future__ import annotations
@@ -217,10 +219,64 @@ def _links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare, "src long, dst long")
 
 
+#: A larger class is cut into parts of about so many nodes, or so many bytes of shingles.
+PART_NODES, PART_BYTES = 2048, 16 << 20
+_COLUMNS_AT_ONCE = 4096
+
+
+def _shared_shingles(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``rows`` shares with each of ``columns``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, number, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = held > 1
+    kept = repeated[number]
+    owner, number = owner[kept], (np.cumsum(repeated) - 1)[number[kept]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    for at in range(0, int(repeated.sum()), _COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(number, (at, at + _COLUMNS_AT_ONCE))
+        holds = np.zeros((len(sets), int(number[b - 1]) - at + 1), np.float32)
+        holds[owner[a:b], number[a:b] - at] = 1
+        shared += holds[rows] @ holds[columns].T
+    return shared.astype(np.int64)
+
+
+def _count_links(group: pa.Table) -> pa.Table:
+    """For each node the number of documents that it links with, among the parts of its class in this group."""
+    component, node, part, low, high, size, copies = (group.column(c).to_numpy() for c in ("component", "node", "part", "low", "high", "size", "copies"))
+    shingles = group.column("shingles")
+    order = np.argsort(component, kind="stable")
+    linked = np.zeros(len(node), np.int64)
+    for at in np.split(order, run_starts(component[order])[1:]):
+        sets = [np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in at.tolist()]
+        rows, columns = np.flatnonzero(part[at] == low[at]), np.flatnonzero(part[at] == high[at])
+        shared = _shared_shingles(sets, rows, columns)
+        rows, columns = at[rows], at[columns]
+        links = (100 * shared >= PERCENT * (size[rows][:, None].astype(np.int64) + size[columns] - shared)) & (rows[:, None] != columns)
+        linked[rows] += links @ copies[columns]
+        if low[at[0]] != high[at[0]]:
+            linked[columns] += copies[rows] @ links
+    return pa.table({"node": node, "linked": linked})
+
+
+def _links_of_nodes(members: DataFrame, bits: int) -> DataFrame:
+    """``(node, linked)``: how many documents of other nodes each node links with, from (component, node, copies, size, shingles)."""
+    parts = F.ceil(F.greatest(F.count("*") / PART_NODES, F.sum(F.octet_length("shingles")) / PART_BYTES)).cast("int")
+    large = members.groupBy("component").agg(parts.alias("parts")).where("parts > 1")
+    placed = (members.join(F.broadcast(large), "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+              .withColumn("place", F.when(F.col("parts") > 1, F.xxhash64("component", "low", "high")).otherwise(F.pmod(F.xxhash64("component"), F.lit(1 << bits)))))
+    return placed.groupBy("place").applyInArrow(_count_links, "node long, linked long").groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs`` (columns doc_id and text; others are ignored).
+    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs`` (columns doc_id and text; others are ignored).
 
-    ``component_id`` is the smallest doc_id that links lead to, the row's own included.  A null or
+    ``component_id`` is the smallest doc_id that links lead to, the row's own included; ``n_links`` is the
+    number of other rows that the row itself links with.  A null or
     wordless text has no shingles and links with nothing.  A row without doc_id keeps its count, links
     nothing and has no component.  Rows that repeat a doc_id each stand for their own text.  An empty
     table gives an empty result.  The texts are read twice, so ``docs`` should be a table at rest.
@@ -255,14 +311,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
-    smallest = (described.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest"))
+    smallest = (described.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies"))
                 .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))).checkpoint()
     ends = smallest.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named_classes = smallest.join(ends, "component").select("node", "component_id")
-    return (described.join(named_classes, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    named_classes = smallest.join(ends, "component").select("node", "component_id", "copies")
+    members = classes.join(smallest.select("node", "copies"), "node").join(nodes.select("node", "size", "shingles"), "node")
+    n_links = F.when(F.col("doc_id").isNotNull(), F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
+    return (described.join(named_classes, "node", "left").join(_links_of_nodes(members, bits), "node", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+                    F.coalesce(n_links, F.lit(0)).alias("n_links")))
 
 
 def near_duplicate_classes_job(spark, root: str) -> DataFrame:
-    """Class of near copies for every row of the documents table."""
+    """Class of near copies and number of links for every row of the documents table."""
     return near_duplicate_classes(spark.read.parquet(table_path(root, "documents")))

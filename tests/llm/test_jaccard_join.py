@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from crashlens.llm import jaccard_join
 from crashlens.llm.jaccard_join import cheapest_boundary, near_duplicate_classes
 
 SCHEMA = "doc_id long, text string, node string, component_id int"
@@ -17,14 +20,16 @@ def shingles(text):
 
 def all_pairs(rows):
     sets = [shingles(t) for _, t in rows]
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and rows[i][0] is not None and rows[j][0] is not None and 100 * len(a & b) >= 80 * len(a | b):
+                links[i] += 1
+                links[j] += 1
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     lowest = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in set(group) if rows[g][0] is not None}
-    return sorted(((d, len(s), None if d is None else lowest[g]) for (d, _), s, g in zip(rows, sets, group, strict=True)), key=str)
+    return sorted(((d, len(s), None if d is None else lowest[g], n) for (d, _), s, g, n in zip(rows, sets, group, links, strict=True)), key=str)
 
 
 def result(spark, rows):
@@ -39,7 +44,9 @@ def edited(rng, words, edits):
     return words
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("part_nodes", [3, 2048])
+def test_matches_all_pairs(spark, monkeypatch, part_nodes):
+    monkeypatch.setattr(jaccard_join, "PART_NODES", part_nodes)
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(3000)}"
     common = [word() for _ in range(30)]
