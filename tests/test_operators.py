@@ -91,3 +91,19 @@ def test_near_duplicates_find_made_up_copies(spark):
             crashes = crashes.withColumn(f.name, F.lit(0 if f.name == "AMEND_NBR" else None).cast(f.dataType))
     got = {r.CRASH_ID: (r.duplicate_of, r.group_size) for r in narrative_near_duplicates(crashes).collect()}
     assert got == {20: (10, 3), 40: (10, 3)}
+
+
+def test_near_duplicates_unlike_the_smallest_of_their_bucket(spark):
+    rng = random.Random(12)
+    new = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(n)]
+    common = new(60)
+    rows = [(1, " ".join(common + new(20)))]  # made-up narratives that share their common wording only
+    for i in range(10, 30, 2):
+        own = common + new(20)
+        rows += [(i, " ".join(own)), (i + 1, " ".join([*own, "end"]))]
+    crashes = spark.createDataFrame(rows, "CRASH_ID long, INVESTIGATOR_NARRATIVE string")
+    for f in CRASHES.fields:
+        if f.name not in crashes.columns:
+            crashes = crashes.withColumn(f.name, F.lit(0 if f.name == "AMEND_NBR" else None).cast(f.dataType))
+    got = {r.CRASH_ID: (r.duplicate_of, r.group_size) for r in narrative_near_duplicates(crashes, bands=2, rows=1).collect()}
+    assert got == {i + 1: (i, 2) for i in range(10, 30, 2)}
