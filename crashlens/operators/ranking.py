@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import work_dir
+
 
 def ranking_order(measure: str, labels: str | Sequence[str]) -> list[Column]:
     """Measure descending, then each label ascending; NULLs last everywhere."""
@@ -51,3 +53,20 @@ def numbered(df: DataFrame, measure: str, labels: str | Sequence[str], name: str
     """Number every row by rank over the whole table (use on small, reduced tables)."""
     window = Window.orderBy(*ranking_order(measure, labels))
     return df.withColumn(name, F.row_number().over(window))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in the given order, however many there are; fully equal sort keys are numbered in any order.
+
+    Sorted ranges are written to the work folder, each row with its place in its range, and read back with the
+    number of rows in earlier ranges.  ``df`` is computed twice, so pass a written table if that is costly.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "numbered")
+    # The last sort key lets a frequent key be cut into several ranges.
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+    ranged.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
+    nth = F.col("_at").bitwiseAND((1 << 33) - 1)
+    return rows.join(F.broadcast(before), "_range").withColumn(name, F.col("_before") + nth + 1).select(*df.columns, name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.membership import drop_members, keep_members
-from crashlens.operators.ranking import arg_max, numbered, rank_band, ranking_order, top_k, top_per_group
+from crashlens.operators.ranking import arg_max, number_rows, rank_band, ranking_order, top_k, top_per_group
 from crashlens.plans import relations as R
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
 from crashlens.sources.tables import read_table
@@ -245,7 +245,8 @@ FROM units GROUP BY ALL"""
 # ----------------------------------------------------------------- windows
 def window_row_number(spark: SparkSession, root: str) -> DataFrame:
     """Number the per-make casualty totals in descending order (ties by make)."""
-    return numbered(R.casualties_by_make(_t(spark, root, "units")), "NO_OF_CASUALTIES", "VEH_MAKE_ID", "rank")
+    totals = R.casualties_by_make(_t(spark, root, "units"))
+    return number_rows(totals, ranking_order("NO_OF_CASUALTIES", "VEH_MAKE_ID"), "rank")
 
 
 WINDOW_ROW_NUMBER_SQL = f"""SELECT *, row_number() OVER (ORDER BY NO_OF_CASUALTIES DESC NULLS LAST, VEH_MAKE_ID ASC NULLS LAST)

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from crashlens.operators.ranking import arg_max, rank_band, top_k, top_per_group
+from crashlens.operators.ranking import arg_max, number_rows, rank_band, ranking_order, top_k, top_per_group
 
 labels = st.one_of(st.none(), st.sampled_from(["A", "B", "NA", "b", "C ", "Z"]))
 measures = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
@@ -55,3 +56,18 @@ def test_top_per_group(spark, rows):
         best = _order([(r[1], r[2]) for r in rows if r[0] == g])[0]
         want.append((g, best[0], best[1]))
     assert got == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(tables)
+def test_number_rows(spark, rows):
+    df = spark.createDataFrame(rows, "label string, n int").repartition(3)
+    got = sorted((r.position, r.label, r.n) for r in number_rows(df, ranking_order("n", "label")).collect())
+    assert got == [(i, *row) for i, row in enumerate(_order(rows), 1)]
+
+
+def test_number_rows_with_one_frequent_key(spark):
+    df = spark.range(50_000, numPartitions=6).selectExpr("IF(id % 10 = 0, id, 1) AS k")
+    got = number_rows(df, [F.col("k").desc()]).collect()
+    assert sorted(r.position for r in got) == list(range(1, 50_001))
+    assert min(r.position for r in got if r.k == 1) == sum(r.k > 1 for r in got) + 1
