@@ -10,13 +10,14 @@ each length and looks up their places.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,64 +33,41 @@ CAPACITY = 1024
 #: The token that ends every document.
 END = 2
 
-_REMEMBERED = 500_000
 _PIECES_AT_ONCE = 1 << 14
-#: A space between two other white-space characters, or at the end after one.
-_INNER_SPACE = re.compile(r"\s (?!\S)")
-#: A space where a text can be cut without changing its tokens.
-_CUT = re.compile(r"(?<=\S) | (?=\S)")
-
-
-class _Chunks(dict):
-    """Numbers the distinct chunks between spaces as they come, and remembers their tokens. Number 0 is a document's end."""
-
-    def __init__(self, tokenizer: Tokenizer, end: int):
-        super().__init__({None: 0})
-        self.tokenizer = tokenizer
-        self.new: list[str] = []
-        self.tokens, self.first = np.array([end], np.uint32), np.array([0, 1])
-
-    def __missing__(self, chunk: str) -> int:
-        self[chunk] = number = len(self)
-        self.new.append(" " + chunk)
-        return number
-
-    def opening(self, chunk: str) -> int:
-        """The number of a chunk without a space before it."""
-        if (chunk,) not in self:
-            self[chunk,] = len(self)
-            self.new.append(chunk)
-        return self[chunk,]
-
-    def learn(self) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        new = np.fromiter((x for own in found for x in own), np.uint32, int(sizes.sum()))
-        self.tokens = np.concatenate((self.tokens, new))
-        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(sizes)))
-        self.new = []
+#: How byte-level BPE splits a text: contractions, letters, digits, other signs, white space.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Bytes that a vocabulary writes as themselves; it writes the others, in order, as the characters from 256 on.
+_AS_IS = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+class _Encoder:
+    """Encodes texts with tiktoken, which gives the same ids much faster, or with tokenizers where it can't."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        own = json.loads(definition)
+        special = {x["content"] for x in own["added_tokens"]}
+        others = [i for i in range(256) if i not in _AS_IS]
+        byte = {chr(i): i for i in _AS_IS} | {chr(256 + n): i for n, i in enumerate(others)}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in own["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text)
+        except ValueError:  # white space of very many characters in a row
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _cutter(tokenizer: str, end: int, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        known = _Chunks(model, end)
+        encoder, closing = _Encoder(tokenizer), np.array([end], np.uint32)
         for batch in batches:
-            for part in slices(batch, most=2 << 20):
-                if len(known) > _REMEMBERED:
-                    known = _Chunks(model, end)
-                numbers, counts = [], []
-                for text in part.column("text").fill_null("").to_pylist():
-                    first, *chunks = _CUT.split(text) if _INNER_SPACE.search(text) else text.split(" ")
-                    numbers += (known.opening(first), *map(known.__getitem__, chunks), 0)
-                    counts.append(len(chunks) + 2)
-                known.learn()
-                sizes = np.diff(known.first)[numbers]
-                ends = np.cumsum(sizes)
-                tokens = known.tokens[np.repeat(known.first[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
-                yield from _pieces(part.column("doc_id"), tokens, np.diff(ends[np.cumsum(counts) - 1], prepend=0), capacity)
+            for part in slices(batch):
+                tokens = [x for text in part.column("text").fill_null("").to_pylist() for x in (encoder.encode(text), closing)]
+                lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)).reshape(-1, 2).sum(axis=1)
+                yield from _pieces(part.column("doc_id"), np.concatenate(tokens), lengths, capacity)
     return cut
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from crashlens.llm.packing import best_two_fit, cut_documents, pack, packed_documents_job, read_tokenizer, sequences
 
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a  ", "\n \nfoo", "a\n \n b", "a   b  ", "x\t \ty \n", "don't we'll I'M 's", "it 's 12 34", "é漢字🙂 ñandú   x",
-       "<|endoftext|> b", "x" * 3000, "ab " * 5000, "=-" * 40 + "!!", "　 　a", "\x1c \x1db", "\x85 \x85 q"]
+       "<|endoftext|> b", "x" * 3000, "ab " * 5000, "=-" * 40 + "!!", "　 　a", " " * 1_200_000 + "a", "\x1c \x1db", "\x85 \x85 q"]
 
 
 @pytest.fixture(scope="module")
