@@ -10,6 +10,7 @@ from crashlens.functions.codes import charge_category, zip5
 from crashlens.functions.text import squeeze, squeeze_or_null
 from crashlens.operators.ranking import numbered, top_k
 from crashlens.schemas import PERSON_KEY
+from crashlens.session import checkpoint_root
 from crashlens.sources.tables import read_table
 
 TOP_CHARGE_TEXTS_K = 20
@@ -137,3 +138,38 @@ FROM damages GROUP BY 1
 
 def damaged_property_types_job(spark: SparkSession, root: str) -> DataFrame:
     return damaged_property_types(read_table(spark, root, "damages"))
+
+
+# ------------------------------------------------------ offences charged together
+def charge_associations(charges: DataFrame) -> DataFrame:
+    """Pairs of charge texts that some person has both of, with how much likelier than by chance (``lift``).
+
+    Texts are normalised and a person has each once.  Pairs are made per person only, by joining the person's
+    texts, so a person with very many texts is spread over tasks like any other large join key.
+    """
+    checkpoint_root(charges.sparkSession)
+    held = (charges.select(*PERSON_KEY, squeeze_or_null("CHARGE").alias("charge")).where(F.col("charge").isNotNull())
+            .distinct().checkpoint())
+    persons = held.select(*PERSON_KEY).distinct().count()
+    counts = held.groupBy("charge").agg(F.count(F.lit(1)).alias("persons"))
+    a, b = (held.withColumnRenamed("charge", f"charge_{x}") for x in "ab")
+    both = (a.join(b, list(PERSON_KEY)).where(F.col("charge_a") < F.col("charge_b"))
+            .groupBy("charge_a", "charge_b").agg(F.count(F.lit(1)).alias("persons_both")))
+    for x in "ab":
+        both = both.join(counts.select(F.col("charge").alias(f"charge_{x}"), F.col("persons").alias(f"persons_{x}")), f"charge_{x}")
+    lift = F.col("persons_both") * float(persons) / (F.col("persons_a").cast("double") * F.col("persons_b"))
+    return both.select("charge_a", "charge_b", "persons_a", "persons_b", "persons_both", lift.alias("lift"))
+
+
+CHARGE_ASSOCIATIONS_SQL = f"""
+WITH h AS (SELECT DISTINCT (CRASH_ID, UNIT_NBR, PRSN_NBR) AS p, {_squeeze_sql('CHARGE')} AS t FROM charges
+           WHERE CHARGE IS NOT NULL AND {_squeeze_sql('CHARGE')} <> ''),
+n AS (SELECT t, count(*) AS n FROM h GROUP BY t)
+SELECT a.t AS charge_a, b.t AS charge_b, any_value(x.n) AS persons_a, any_value(y.n) AS persons_b, count(*) AS persons_both,
+  count(*) * (SELECT count(DISTINCT p) FROM h)::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+FROM h a JOIN h b ON a.p = b.p AND a.t < b.t JOIN n x ON x.t = a.t JOIN n y ON y.t = b.t GROUP BY a.t, b.t
+"""
+
+
+def charge_associations_job(spark: SparkSession, root: str) -> DataFrame:
+    return charge_associations(read_table(spark, root, "charges"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.codes import normal_vin, vin_status
+from crashlens.functions.codes import VIN_LETTER_VALUES, VIN_LETTERS, VIN_WEIGHTS, normal_vin, vin_status
 from crashlens.operators.components import connected_components
-from crashlens.schemas import UNIT_KEY
-from crashlens.sources.tables import read_table
+from crashlens.schemas import REGISTRATIONS, UNIT_KEY
+from crashlens.sources.tables import conform, read_table, table_path
 
 
 def vin_check_audit(units: DataFrame) -> DataFrame:
@@ -87,3 +87,65 @@ e AS (SELECT DISTINCT a.CRASH_ID AS src, b.CRASH_ID AS dst FROM v a JOIN v b ON
 r(node, other) AS (SELECT src, dst FROM e UNION SELECT r.node, e.dst FROM r JOIN e ON r.other = e.src)
 SELECT node AS CRASH_ID, min(other) AS component_id, count(DISTINCT other) AS component_size FROM r GROUP BY node
 """
+
+
+def one_character_corrections(vins: DataFrame) -> DataFrame:
+    """Every valid VIN that differs in one place from a ``keyed_vin`` of 17 characters: ``(keyed_vin, position, vin)``.
+
+    The check digit leaves one value for each place, which a digit and up to three letters have, so a VIN has
+    about fifty corrections.
+    """
+    keyed = F.col("keyed_vin")
+    signs = "0123456789" + VIN_LETTERS
+    value_of = dict(zip(signs, "0123456789" + VIN_LETTER_VALUES, strict=True))
+    with_value = [[c for c in signs if int(value_of[c]) == v] for v in range(10)]
+    inverse = [pow(w, -1, 11) if w else 0 for w in VIN_WEIGHTS]
+    # The value of each character; -1 where a VIN can't have it.
+    values = F.transform(F.split(keyed, ""), lambda c: F.coalesce(F.translate(F.when(c.rlike("^[0-9A-HJ-NPR-Z]$"), c), VIN_LETTERS, VIN_LETTER_VALUES).cast("int"), F.lit(-1)))
+    weights, inverses = F.array(*map(F.lit, VIN_WEIGHTS)), F.array(*map(F.lit, inverse))
+    total = F.aggregate(F.zip_with("values", weights, lambda v, w: F.greatest(v, F.lit(0)) * w), F.lit(0), lambda a, x: a + x)
+    check = F.substring(keyed, 9, 1)
+    places = (vins.select("keyed_vin", values.alias("values")).withColumn("total", total)
+              .withColumn("wrong", F.size(F.filter("values", lambda v: v < 0)))
+              .select("*", F.posexplode("values").alias("at", "value"))
+              # A character that no VIN has must be the one to change.
+              .where((F.col("wrong") == 0) | ((F.col("wrong") == 1) & (F.col("value") < 0))))
+    rest = F.col("total") - F.greatest("value", F.lit(0)) * F.element_at(weights, F.col("at") + 1)
+    wanted = F.when(check == "X", 10).otherwise(check.try_cast("int"))
+    needed = F.pmod((wanted - rest) * F.element_at(inverses, F.col("at") + 1), F.lit(11))
+    letters = F.array(*(F.array(*map(F.lit, own)) for own in with_value), F.array().cast("array<string>"))
+    digit = F.pmod(rest, F.lit(11))
+    options = F.when(F.col("at") == 8, F.array(F.when(digit == 10, "X").otherwise(digit.cast("string")))).otherwise(F.element_at(letters, needed + 1))
+    return (places.select("keyed_vin", (F.col("at") + 1).cast("int").alias("position"), F.explode(options).alias("sign"))
+            .select("keyed_vin", "position", F.overlay("keyed_vin", "sign", "position", F.lit(1)).alias("vin"))
+            .where((F.col("vin") != F.col("keyed_vin")) & (vin_status("vin") == "valid")))
+
+
+def vin_keying_errors(units: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Mistyped VINs of units and the registered ones that differ from them in one place.
+
+    The corrections of each mistyped VIN are looked up in the register, so no two VINs are compared.
+    """
+    placeholder = F.col("keyed_vin") == F.repeat(F.substring("keyed_vin", 1, 1), 17)
+    mistyped = (units.select(*UNIT_KEY, normal_vin("VIN").alias("keyed_vin"))
+                .where((F.length("keyed_vin") == 17) & (vin_status("keyed_vin") != "valid") & ~placeholder)
+                .distinct().groupBy("keyed_vin").agg(F.count(F.lit(1)).alias("unit_keys")))
+    registered = registrations.where(vin_status("VIN") == "valid").select(normal_vin("VIN").alias("vin")).distinct()
+    found = one_character_corrections(mistyped).join(registered, "vin")
+    return found.join(mistyped, "keyed_vin").select("keyed_vin", F.col("vin").alias("registered_vin"), "position", "unit_keys")
+
+
+def vin_keying_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    registrations = conform(spark.read.parquet(table_path(root, "registrations")), REGISTRATIONS)
+    return vin_keying_errors(read_table(spark, root, "units"), registrations)
+
+
+VIN_KEYING_ERRORS_SQL = f"""
+WITH u AS (SELECT upper(trim(VIN)) AS v, count(DISTINCT (CRASH_ID, UNIT_NBR)) AS unit_keys FROM units
+           WHERE length(upper(trim(VIN))) = 17 AND {_vin_status_sql()} <> 'valid' AND upper(trim(VIN)) <> repeat(left(upper(trim(VIN)), 1), 17) GROUP BY 1),
+r AS (SELECT DISTINCT upper(trim(VIN)) AS v FROM registrations WHERE {_vin_status_sql()} = 'valid'),
+places AS (SELECT unnest(range(1, 18)) AS p)
+SELECT u.v AS keyed_vin, r.v AS registered_vin, CAST(a.p AS INTEGER) AS position, u.unit_keys
+FROM u CROSS JOIN places a JOIN (SELECT v, p FROM r CROSS JOIN places) r
+  ON r.p = a.p AND left(u.v, a.p - 1) || '?' || substr(u.v, a.p + 1) = left(r.v, r.p - 1) || '?' || substr(r.v, r.p + 1) AND u.v <> r.v
+"""

@@ -58,6 +58,12 @@ ENDORSEMENTS = _struct(("CRASH_ID", _L), ("UNIT_NBR", _I), ("DRVR_LIC_ENDORS_ID"
 
 RESTRICTIONS = _struct(("CRASH_ID", _L), ("UNIT_NBR", _I), ("DRVR_LIC_RESTRIC_ID", _S))
 
+# Registration periods of vehicles, from the vehicle register.
+REGISTRATIONS = _struct(
+    ("REG_ID", _L), ("VIN", _S), ("VEH_MAKE_ID", _S), ("VEH_MOD_YEAR", _I), ("OWNER_CNTY_NAME", _S),
+    ("VALID_FROM_TS", _TS), ("VALID_TO_TS", _TS),
+)
+
 TABLES: dict[str, T.StructType] = {
     "crashes": CRASHES,
     "units": UNITS,

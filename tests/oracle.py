@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-CRASH_TABLES = ("crashes", "units", "persons", "charges", "damages", "endorsements", "restrictions")
+CRASH_TABLES = ("crashes", "units", "persons", "charges", "damages", "endorsements", "restrictions", "registrations")
 
 
 def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
