@@ -60,10 +60,7 @@ def upsert_current_crashes(spark: SparkSession, table_path: str, updates: DataFr
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-crash table: the highest stored version of every crash; empty when nothing has been merged yet.
-
-    After very many updates, write this result as the first update of a new table to read fewer rows.
-    """
+    """The current-crash table: the highest stored version of every crash; empty when nothing has been merged yet."""
     try:
         stored = spark.read.schema(CRASHES).option("recursiveFileLookup", "true").parquet(table_path)
     except AnalysisException:  # no table written yet
@@ -71,6 +68,15 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_versions(stored, "CRASH_ID", "AMEND_NBR")
 
 
+def merge_current_updates(spark: SparkSession, table_path: str, new_path: str) -> DataFrame:
+    """Start a new table at ``new_path`` from the current rows of an old one, and return it.
+
+    Reads of a table with very many updates open all of them.  Point readers and streams to the new table
+    afterwards; what a stream writes there is merged as before.  The old table stays as it is.
+    """
+    return upsert_current_crashes(spark, new_path, read_current_table(spark, table_path), "merged")
+
+
 def crash_versions_current_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the current-crash table from all versions under ``root`` and return it."""
     table = work_dir(spark, "current-crashes")

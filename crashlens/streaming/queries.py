@@ -41,3 +41,9 @@ def stream_daily_counts_watermarked(spark: SparkSession, source_dir: str, target
 def stream_late_alerts(spark: SparkSession, source_dir: str, target: str, checkpoint: str, **limits) -> DataFrame:
     J.run_available(J.late_report_alerts(J.arriving(spark, source_dir, "crashes", **limits), target, checkpoint))
     return spark.read.parquet(target)
+
+
+def stream_fatal_notices(spark: SparkSession, crash_dir: str, person_dir: str, table_path: str, checkpoint: str, **limits) -> DataFrame:
+    crashes, persons = J.arriving(spark, crash_dir, "crashes", **limits), J.arriving(spark, person_dir, "persons", **limits)
+    J.run_available(J.fatal_crash_notices(crashes, persons, table_path, checkpoint))
+    return J.read_notices(spark, table_path)

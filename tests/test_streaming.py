@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
-from crashlens.plans.current import current_crashes
+from pyspark.sql import functions as F
+
+from crashlens.plans.current import current_crashes, merge_current_updates
+from crashlens.schemas import TABLES
 from crashlens.sources.tables import read_table
+from crashlens.streaming import jobs as J
 from crashlens.streaming import queries as Q
 
 
@@ -109,3 +113,68 @@ def test_watermarked_counts_drop_reports_past_the_allowance(spark, tmp_path):
     _arrive(rows([(5, day1)]), src, 3)  # a report for day 1 arriving after that is dropped
     got = [tuple(r) for r in Q.stream_daily_counts_watermarked(spark, src, out, ckpt, files_per_batch=1).collect()]
     assert got == [(day1.date(), 3)]
+
+
+def test_two_streams_fill_one_current_table(spark, sf0001, tmp_path):
+    crashes = read_table(spark, sf0001, "crashes")
+    table = str(tmp_path / "table")
+    for part in (0, 1):
+        src, ckpt = str(tmp_path / f"src{part}"), str(tmp_path / f"ckpt{part}")
+        _arrive(crashes.where(f"CRASH_ID % 2 = {part}"), src, 0)
+        got = Q.stream_current_crashes(spark, src, table, ckpt)
+    assert _rows(got) == _rows(current_crashes(crashes))
+    # A lost checkpoint starts the numbers again; everything arrives a second time and changes nothing.
+    got = Q.stream_current_crashes(spark, str(tmp_path / "src0"), table, str(tmp_path / "new"))
+    assert _rows(got) == _rows(current_crashes(crashes))
+    assert _rows(merge_current_updates(spark, table, str(tmp_path / "merged"))) == _rows(got)
+    _arrive(crashes.limit(5), str(tmp_path / "src1"), 1)
+    assert _rows(Q.stream_current_crashes(spark, str(tmp_path / "src1"), str(tmp_path / "merged"), str(tmp_path / "ckpt1"))) == _rows(got)
+
+
+def test_two_streams_count_shared_crashes_once(spark, sf0001, tmp_path):
+    crashes = read_table(spark, sf0001, "crashes")
+    result = str(tmp_path / "result")
+    for part, where in enumerate(("CRASH_ID % 3 < 2", "CRASH_ID % 3 > 0")):
+        _arrive(crashes.where(where), str(tmp_path / f"src{part}"), 0)
+        got = Q.stream_daily_counts(spark, str(tmp_path / f"src{part}"), result, str(tmp_path / f"ckpt{part}"))
+    want = crashes.where("CRASH_TS IS NOT NULL").selectExpr("CAST(CRASH_TS AS DATE) AS day", "CRASH_ID").distinct().groupBy("day").count()
+    assert _rows(got) == _rows(want)
+    J.merge_daily_updates(spark, result, str(tmp_path / "merged"))
+    assert _rows(J.read_daily_counts(spark, str(tmp_path / "merged"))) == _rows(want)
+
+
+def _notices(spark, tmp_path, turns):
+    """Run the stream once per turn of (crash rows, person rows), and return all notices as they were appended."""
+    folders = [str(tmp_path / name) for name in ("crashes", "persons")]
+    empty = [spark.createDataFrame([], TABLES[name]) for name in ("crashes", "persons")]
+    for number, turn in enumerate(turns):
+        for folder, rows, none in zip(folders, turn, empty, strict=True):
+            _arrive(none if rows is None else rows, folder, number)
+        got = Q.stream_fatal_notices(spark, *folders, str(tmp_path / "notices"), str(tmp_path / "ckpt"), files_per_batch=1)
+    appended = J.read_updates(spark, str(tmp_path / "notices"), J.NOTICES)
+    assert _rows(appended) == _rows(got)  # each crash was appended once
+    return _rows(got)
+
+
+def test_one_notice_per_fatal_crash_in_any_order(spark, sf0001, tmp_path):
+    crashes, persons = read_table(spark, sf0001, "crashes"), read_table(spark, sf0001, "persons")
+    killed = persons.where("PRSN_INJRY_SEV_ID = 'KILLED'").select("CRASH_ID").distinct()
+    want = _rows(crashes.join(killed, "CRASH_ID").groupBy("CRASH_ID").agg({"REPORTED_TS": "min"}))
+    assert len(want) > 5
+    middle = crashes.selectExpr("percentile_approx(REPORTED_TS, 0.5)").first()[0]
+    early, late = crashes.where(F.col("REPORTED_TS") <= middle), crashes.where(F.col("REPORTED_TS") > middle)
+    some, others = persons.where("PRSN_NBR + UNIT_NBR + CRASH_ID % 2 < 3"), persons.where("PRSN_NBR + UNIT_NBR + CRASH_ID % 2 >= 3")
+    assert _notices(spark, tmp_path / "a", [(early, persons), (late, None)]) == want
+    assert _notices(spark, tmp_path / "b", [(None, some), (crashes, None), (crashes, others), (None, persons)]) == want
+
+
+def test_notices_survive_a_replayed_batch(spark, sf0001, tmp_path):
+    crashes, persons = read_table(spark, sf0001, "crashes"), read_table(spark, sf0001, "persons")
+    first = _notices(spark, tmp_path, [(crashes, persons)])
+    # A stop after the notices were written but before the batch was recorded as done.
+    commits = tmp_path / "ckpt" / "commits"
+    last = max((p.name for p in commits.iterdir() if p.name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    got = Q.stream_fatal_notices(spark, str(tmp_path / "crashes"), str(tmp_path / "persons"), str(tmp_path / "notices"), str(tmp_path / "ckpt"))
+    assert _rows(J.read_updates(spark, str(tmp_path / "notices"), J.NOTICES)) == _rows(got) == first
