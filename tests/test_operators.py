@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import vin_status
 from crashlens.operators.components import connected_components
 from crashlens.operators.quantiles import lower_quantile
 from crashlens.operators.versions import latest_versions
-from crashlens.plans.narratives import narrative_near_duplicates
+from crashlens.plans.narratives import current_narratives, narrative_near_duplicates, rare_shingles, shingle_hashes
 from crashlens.schemas import CRASHES
 
 
@@ -105,5 +106,53 @@ def test_near_duplicates_unlike_the_smallest_of_their_bucket(spark):
     for f in CRASHES.fields:
         if f.name not in crashes.columns:
             crashes = crashes.withColumn(f.name, F.lit(0 if f.name == "AMEND_NBR" else None).cast(f.dataType))
-    got = {r.CRASH_ID: (r.duplicate_of, r.group_size) for r in narrative_near_duplicates(crashes, bands=2, rows=1).collect()}
+    got = {r.CRASH_ID: (r.duplicate_of, r.group_size) for r in narrative_near_duplicates(crashes).collect()}
     assert got == {i + 1: (i, 2) for i in range(10, 30, 2)}
+
+
+def _with_narratives(spark, rows):
+    """Made-up crashes from (id, narrative)."""
+    return spark.createDataFrame([(i, 0, *[None] * 9, text) for i, text in rows], CRASHES)
+
+
+def _similarity(a, b):
+    sets = [{tuple(t[i : i + 3]) for i in range(max(1, len(t) - 2))} for t in (a.split(), b.split())]
+    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+
+
+def test_near_duplicates_are_real_pairs_and_none_is_missed(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    texts = [" ".join(word() for _ in range(90))]
+    for _ in range(11):  # a chain of edits: each is like the one before it, the last unlike the first
+        words = texts[-1].split()
+        words[rng.randrange(90)] = word()
+        words[rng.randrange(90)] = word()
+        texts.append(" ".join(words))
+    base = [word() for _ in range(70)]
+    for _ in range(60):  # copies with up to 12 changed words, around the threshold
+        words = list(base)
+        for _ in range(rng.randrange(12)):
+            words[rng.randrange(70)] = word()
+        texts.append(" ".join(words))
+    texts += ["", "a b", "a b", "a b c d"]
+    rows = dict(enumerate(rng.sample(texts, len(texts)), 1))
+    got = narrative_near_duplicates(_with_narratives(spark, rows.items())).collect()
+    links = {(i, j) for i in rows for j in rows if i < j and rows[i] and rows[j] and _similarity(rows[i], rows[j]) >= 0.8}
+    group = {i: i for i in rows}
+    while any(group[i] != group[j] for i, j in links):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    assert {r.CRASH_ID: r.group_id for r in got} == {i: g for i, g in group.items() if i != g}
+    for r in got:
+        assert r.similarity == pytest.approx(_similarity(rows[r.CRASH_ID], rows[r.duplicate_of])) and r.similarity >= 0.8
+        assert r.group_size == list(group.values()).count(r.group_id)
+
+
+def test_narratives_of_one_form_do_not_meet(spark):
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(8))
+    form = [word() for _ in range(60)]
+    for n in (100, 400):
+        rows = [(i, " ".join(form + [word() for _ in range(20)])) for i in range(n)]
+        assert rare_shingles(shingle_hashes(current_narratives(_with_narratives(spark, rows))), 0.8).count() == 0
