@@ -238,9 +238,13 @@ _SPANS = "_repeated_spans"
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but the first; documents of which no word is left go.
 
-    Only text changes; every other column is kept as it is.
+    Only text changes; every other column is kept as it is.  An id that stands for different texts doesn't tell
+    which of them holds a passage, so its rows are left whole; number the rows first where ids aren't unique.
     """
-    spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("_cut_doc_id")).agg(F.collect_list(F.struct("start", "end")).alias(_SPANS))
+    digest = F.xxhash64("text")
+    unclear = docs.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low <> high").select("doc_id")
+    spans = (repeated_passages(docs).join(unclear, "doc_id", "left_anti")
+             .groupBy(F.col("doc_id").alias("_cut_doc_id")).agg(F.collect_list(F.struct("start", "end")).alias(_SPANS)))
     return docs.join(spans, docs["doc_id"] == F.col("_cut_doc_id"), "left").drop("_cut_doc_id").mapInArrow(_cut, docs.schema)
 
 

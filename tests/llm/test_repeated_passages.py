@@ -78,3 +78,10 @@ def test_odd_rows(spark):
     left = without_repeats(docs).collect()
     assert sorted((r.text for r in left if r.doc_id == 6)) == ["é\ntail  é"] and len(left) >= 7
     assert repeated_passages(docs.limit(0)).collect() == [] == without_repeats(docs.limit(0)).collect()
+
+
+def test_one_id_for_different_texts(spark):
+    long = " ".join(f"a{i}" for i in range(70))
+    rows = [(1, long), (2, "b " + long), (2, "short"), (3, "c " + long)]
+    left = without_repeats(spark.createDataFrame([(*r, "s") for r in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, long), (2, "b " + long), (2, "short"), (3, "c ")]
