@@ -19,19 +19,30 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below ``TOXIC``; documents without text stay."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return toxicity.score(docs, toxicity.fit(docs, labels)).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    scored = toxicity.score(docs.withColumnRenamed("toxicity", "_own_toxicity"), toxicity.fit(docs, labels))
+    return scored.where(F.col("toxicity") < TOXIC).drop("toxicity").withColumnRenamed("_own_toxicity", "toxicity").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of near copies; documents without words or id stay."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    copies = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row of smallest id from each group of near copies; rows without words stay.
+
+    Rows are numbered for the comparison, so repeated rows are copies too, and clashing or missing ids don't matter.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    classes = jaccard_join.near_duplicate_classes(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = classes.join(numbered.select("_row", "doc_id"), "_row")
+    kept = (members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"), F.count("*").alias("n"))
+            .where("n > 1").select("component_id", F.col("first._row").alias("kept")))
+    copies = members.join(kept, "component_id").where("_row <> kept").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document has too; ``n_chars`` follows the text."""
-    return repeated_passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut long passages that a document of smaller id has too; ``n_chars``, where there is one, follows the text."""
+    cut = repeated_passages.without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
