@@ -46,3 +46,8 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 def is_late(crash_ts: str | Column, reported_ts: str | Column, hours: int = LATE_REPORT_HOURS) -> Column:
     return micros_between(crash_ts, reported_ts) > hours * MICROS_PER_HOUR
+
+
+def utc_text(c: str | Column) -> Column:
+    """The instant in UTC as ``yyyy-MM-dd HH:mm:ss`` with microseconds, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(col(c), F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ UNIT_CATEGORIES = ("UNIT_DESC_ID", "VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID", "VE
                    "VEH_DMAG_SCL_2_ID", "FIN_RESP_TYPE_ID")
 
 
+# Slots for the hashed categories; far more than there are codes, so few share one.
+HASHED_FEATURES = 1 << 14
+
+
 def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct persons with a known severity, their label and model features.
 
@@ -46,13 +50,11 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def fatality_pipeline() -> Pipeline:
+    """Logistic regression on hashed categories: no vocabulary is collected, however many codes a column has."""
     cats = [*PERSON_CATEGORIES, *UNIT_CATEGORIES, "age_band"]
-    idx = [f"{c}_idx" for c in cats]
-    vec = [f"{c}_vec" for c in cats]
     return Pipeline(stages=[
-        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*vec, "bac", "bac_missing", "model_year", "model_year_missing"],
+        FeatureHasher(inputCols=cats, outputCol="categories", numFeatures=HASHED_FEATURES),
+        VectorAssembler(inputCols=["categories", "bac", "bac_missing", "model_year", "model_year_missing"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
@@ -66,8 +68,8 @@ def fatality_risk_model(persons: DataFrame, units: DataFrame, model_path: str) -
     """Train on persons outside the hold-out, save the model at ``model_path``,
     and return p_killed for every distinct held-out person key.
 
-    The feature table is written once to the shared checkpoint folder: fitting
-    the indexers, training and scoring each read it.
+    The feature table is written once to the shared checkpoint folder: training
+    and scoring both read it.
     """
     checkpoint_root(persons.sparkSession)
     data = person_features(persons, units).checkpoint()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.functions.time import utc_text
 from crashlens.schemas import KEY_COLUMNS, PERSON_KEY, RECORD_KEYS, TABLES, UNIT_KEY
 from crashlens.session import work_dir
 from crashlens.sources.tables import table_path
@@ -190,11 +191,10 @@ def duplicate_profile_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- column profile
 # Texts that stand for a missing value, compared after trimming and upper-casing.
 PLACEHOLDER_TEXTS = ("", "NA", "N/A", "NULL", "NONE", "UNKNOWN")
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _sort_key(c: Column, dtype: T.DataType) -> Column:
-    """The value in the field of its type, so structs of one column compare by that type."""
+def _typed_value(c: Column, dtype: T.DataType) -> Column:
+    """The value in the field of its type, so that one column can hold the values of all."""
     def field(kind: type, value: Column, target: str) -> Column:
         return value if isinstance(dtype, kind) else F.lit(None).cast(target)
     return F.struct(
@@ -205,42 +205,36 @@ def _sort_key(c: Column, dtype: T.DataType) -> Column:
     )
 
 
-def _key_text(k: Column) -> Column:
-    # Timestamps are rendered as UTC instants whatever the session time zone.
-    ts = F.date_format(F.to_utc_timestamp(k["t"], F.current_timezone()), TIMESTAMP_TEXT)
-    return F.coalesce(k["l"].cast("string"), k["d"].cast("string"), ts, k["s"])
+def _value_text(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.TimestampType):
+        return utc_text(c)
+    return (c + F.lit(0.0) if isinstance(dtype, T.DoubleType) else c).cast("string")
 
 
-def column_profile_of(df: DataFrame, name: str) -> DataFrame:
-    """Nulls, exact distinct values, placeholder texts, and min/max per column of one table.
-
-    One scan: every row becomes one (column, typed value) cell per column;
-    cells are first counted per distinct value (repeats collapse map-side),
-    then per column.
-    """
-    cells = []
-    for f in df.schema.fields:
+def column_statistics(df: DataFrame, name: str) -> DataFrame:
+    """Nulls, placeholder texts, and smallest and largest value of each column, from one ungrouped pass."""
+    measures, rows = [], []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        placeholder = (F.upper(F.trim(c)).isin(*PLACEHOLDER_TEXTS) if isinstance(f.dataType, T.StringType)
-                       else F.lit(False))
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), _sort_key(c, f.dataType).alias("k"),
-                              F.coalesce(placeholder, F.lit(False)).alias("ph")))
-    pairs = df.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
-    per_value = pairs.groupBy("column_name", "k").agg(F.count(F.lit(1)).alias("n"), F.max("ph").alias("ph"))
-    missing = F.col("k.l").isNull() & F.col("k.d").isNull() & F.col("k.t").isNull() & F.col("k.s").isNull()
-    per_column = per_value.groupBy("column_name").agg(
-        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_count"),
-        F.count_if(~missing).alias("distinct_values"),
-        F.sum(F.when(F.col("ph"), F.col("n")).otherwise(0)).alias("placeholder_count"),
-        F.min(F.when(~missing, F.col("k"))).alias("_min"),
-        F.max(F.when(~missing, F.col("k"))).alias("_max"))
-    return per_column.select(F.lit(name).alias("table_name"), "column_name", "null_count", "distinct_values",
-                             "placeholder_count", _key_text(F.col("_min")).alias("min_text"),
-                             _key_text(F.col("_max")).alias("max_text"))
+        placeholder = F.upper(F.trim(c)).isin(*PLACEHOLDER_TEXTS) if isinstance(f.dataType, T.StringType) else F.lit(False)
+        measures += [F.count_if(c.isNull()).alias(f"nulls{i}"), F.count_if(placeholder).alias(f"placeholders{i}"), F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
+        rows.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"nulls{i}").alias("null_count"), F.col(f"placeholders{i}").alias("placeholder_count"),
+                             _value_text(F.col(f"min{i}"), f.dataType).alias("min_text"), _value_text(F.col(f"max{i}"), f.dataType).alias("max_text")))
+    return df.agg(*measures).select(F.explode(F.array(*rows)).alias("c")).select(F.lit(name).alias("table_name"), "c.*")
+
+
+def column_values(df: DataFrame, name: str) -> DataFrame:
+    """Every distinct non-NULL value of every column: a row becomes a cell per column, and repeats merge before the exchange."""
+    cells = [F.when(F.col(f.name).isNotNull(), F.struct(F.lit(f.name).alias("column_name"), _typed_value(F.col(f.name), f.dataType).alias("value"))) for f in df.schema.fields]
+    return df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).select(F.lit(name).alias("table_name"), "c.*").distinct()
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([column_profile_of(tables[n], n) for n in TABLE_ORDER])
+    """Nulls, exact distinct values, placeholder texts, and min/max per column of every table."""
+    distinct = _union([column_values(tables[n], n).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_values")) for n in TABLE_ORDER])
+    statistics = _union([column_statistics(tables[n], n) for n in TABLE_ORDER])
+    return (statistics.join(distinct, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "null_count", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "placeholder_count", "min_text", "max_text"))
 
 
 def _profile_sql(name: str) -> str:

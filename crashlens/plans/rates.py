@@ -9,7 +9,7 @@ child rows cannot skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import age_band, vehicle_age_band
@@ -458,3 +458,43 @@ WHERE k.killed_persons > coalesce(d.unit_deaths, 0)
 
 def death_count_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return death_count_reconciliation(read_table(spark, root, "units"), read_table(spark, root, "persons"))
+
+
+# ----------------------------------------------------------------- fault ratios
+DRIVER_TYPES = ("DRIVER", MOTORCYCLE_DRIVER)
+
+
+def driver_fault_ratios(units: DataFrame, persons: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per age band and gender, the share of charged drivers over the share of uncharged ones in two-unit crashes.
+
+    Where just one of two units is charged, the other's driver is a sample of the traffic that the charged one
+    met, so a ratio above 1 marks a group that causes more crashes than its share of the traffic explains
+    (quasi-induced exposure).
+    """
+    charged = charges.select(*UNIT_KEY).distinct().withColumn("charged", F.lit(1))
+    flagged = units.select(*UNIT_KEY).distinct().join(charged, list(UNIT_KEY), "left").withColumn("charged", F.coalesce("charged", F.lit(0)))
+    taken = flagged.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"), F.sum("charged").alias("c")).where("n = 2 AND c = 1").select("CRASH_ID")
+    drivers = (persons.where(F.col("PRSN_TYPE_ID").isin(*DRIVER_TYPES))
+               .select(*UNIT_KEY, age_band("PRSN_AGE").alias("age_band"), code("PRSN_GNDR_ID").alias("gender")).distinct())
+    groups = (drivers.join(flagged.join(taken, "CRASH_ID", "left_semi"), list(UNIT_KEY)).groupBy("age_band", "gender")
+              .agg(F.sum("charged").alias("charged_units"), F.sum(1 - F.col("charged")).alias("other_units")))
+    # The groups are few, so one task can total them.
+    totals = Window.partitionBy()
+    share = lambda name: F.col(name) / F.nullif(F.sum(name).over(totals), F.lit(0))
+    return (groups.withColumn("_charged", share("charged_units")).withColumn("_other", share("other_units"))
+            .select("age_band", "gender", "charged_units", "other_units", _ratio("_charged", "_other").alias("fault_ratio")))
+
+
+DRIVER_FAULT_RATIOS_SQL = f"""
+WITH u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, (CRASH_ID, UNIT_NBR) IN (SELECT (CRASH_ID, UNIT_NBR) FROM charges) AS charged FROM units),
+t AS (SELECT CRASH_ID FROM u GROUP BY CRASH_ID HAVING count(*) = 2 AND count(*) FILTER (charged) = 1),
+d AS (SELECT DISTINCT u.CRASH_ID, u.UNIT_NBR, charged, {_AGE_BAND_SQL} AS age_band, nullif(upper(trim(PRSN_GNDR_ID)), '') AS gender
+      FROM u JOIN persons p ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+      WHERE u.CRASH_ID IN (SELECT CRASH_ID FROM t) AND PRSN_TYPE_ID IN ('DRIVER', '{MOTORCYCLE_DRIVER}')),
+g AS (SELECT age_band, gender, count(*) FILTER (charged) AS charged_units, count(*) FILTER (NOT charged) AS other_units FROM d GROUP BY ALL)
+SELECT *, (charged_units / nullif(sum(charged_units) OVER (), 0)) / nullif(other_units / nullif(sum(other_units) OVER (), 0), 0) AS fault_ratio FROM g
+"""
+
+
+def driver_fault_ratios_job(spark: SparkSession, root: str) -> DataFrame:
+    return driver_fault_ratios(read_table(spark, root, "units"), read_table(spark, root, "persons"), read_table(spark, root, "charges"))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import VIN_LETTER_VALUES, VIN_LETTERS, VIN_WEIGHTS, normal_vin, vin_status
+from crashlens.functions.time import MICROS_PER_DAY, micros_between
 from crashlens.operators.components import connected_components
+from crashlens.plans.current import current_crashes
+from crashlens.plans.timeline import _CURRENT
 from crashlens.schemas import REGISTRATIONS, UNIT_KEY
 from crashlens.sources.tables import conform, read_table, table_path
 
@@ -149,3 +152,37 @@ SELECT u.v AS keyed_vin, r.v AS registered_vin, CAST(a.p AS INTEGER) AS position
 FROM u CROSS JOIN places a JOIN (SELECT v, p FROM r CROSS JOIN places) r
   ON r.p = a.p AND left(u.v, a.p - 1) || '?' || substr(u.v, a.p + 1) = left(r.v, r.p - 1) || '?' || substr(r.v, r.p + 1) AND u.v <> r.v
 """
+
+
+def lapsed_registrations(crashes: DataFrame, units: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Vehicles in a current crash whose registration had run out, with the day it did and the full days since.
+
+    No period of the vehicle holds the time of the crash, and at least one had ended by then.
+    """
+    periods = (registrations.where((vin_status("VIN") == "valid") & F.col("VALID_FROM_TS").isNotNull()
+                                   & (F.col("VALID_TO_TS").isNull() | (F.col("VALID_TO_TS") > F.col("VALID_FROM_TS"))))
+               .select(normal_vin("VIN").alias("VIN"), "VALID_FROM_TS", "VALID_TO_TS").distinct())
+    crashed = (valid_vins(units).distinct()
+               .join(current_crashes(crashes, ["CRASH_TS"]).where(F.col("CRASH_TS").isNotNull()).select("CRASH_ID", "CRASH_TS"), "CRASH_ID"))
+    holds = (F.col("VALID_FROM_TS") <= F.col("CRASH_TS")) & (F.col("VALID_TO_TS").isNull() | (F.col("VALID_TO_TS") > F.col("CRASH_TS")))
+    return (crashed.join(periods, "VIN").groupBy(*UNIT_KEY, "VIN", "CRASH_TS")
+            .agg(F.max(holds).alias("held"), F.max(F.when(F.col("VALID_TO_TS") <= F.col("CRASH_TS"), F.col("VALID_TO_TS"))).alias("lapsed_since"))
+            .where(~F.col("held") & F.col("lapsed_since").isNotNull())
+            .select(*UNIT_KEY, "VIN", "lapsed_since", F.floor(micros_between("lapsed_since", "CRASH_TS") / MICROS_PER_DAY).cast("long").alias("days_lapsed")))
+
+
+def lapsed_registrations_job(spark: SparkSession, root: str) -> DataFrame:
+    registrations = conform(spark.read.parquet(table_path(root, "registrations")), REGISTRATIONS)
+    return lapsed_registrations(read_table(spark, root, "crashes"), read_table(spark, root, "units"), registrations)
+
+
+LAPSED_REGISTRATIONS_SQL = f"""
+WITH u AS (SELECT DISTINCT u.CRASH_ID, UNIT_NBR, upper(trim(VIN)) AS VIN, CRASH_TS FROM units u JOIN {_CURRENT} c ON u.CRASH_ID = c.CRASH_ID
+           WHERE {_vin_status_sql()} = 'valid' AND CRASH_TS IS NOT NULL),
+p AS (SELECT upper(trim(VIN)) AS VIN, VALID_FROM_TS AS f, coalesce(VALID_TO_TS, 'infinity'::TIMESTAMPTZ) AS t FROM registrations
+      WHERE {_vin_status_sql()} = 'valid' AND VALID_FROM_TS IS NOT NULL AND coalesce(VALID_TO_TS, 'infinity'::TIMESTAMPTZ) > VALID_FROM_TS)
+SELECT u.CRASH_ID, u.UNIT_NBR, u.VIN, max(t) AS lapsed_since, CAST(floor((epoch_us(any_value(CRASH_TS)) - epoch_us(max(t))) / 86400000000) AS BIGINT) AS days_lapsed
+FROM u JOIN p ON p.VIN = u.VIN AND t <= CRASH_TS
+WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.VIN = u.VIN AND q.f <= u.CRASH_TS AND q.t > u.CRASH_TS)
+GROUP BY u.CRASH_ID, u.UNIT_NBR, u.VIN
+"""
