@@ -193,48 +193,38 @@ def duplicate_profile_job(spark: SparkSession, root: str) -> DataFrame:
 PLACEHOLDER_TEXTS = ("", "NA", "N/A", "NULL", "NONE", "UNKNOWN")
 
 
-def _typed_value(c: Column, dtype: T.DataType) -> Column:
-    """The value in the field of its type, so that one column can hold the values of all."""
-    def field(kind: type, value: Column, target: str) -> Column:
-        return value if isinstance(dtype, kind) else F.lit(None).cast(target)
-    return F.struct(
-        field((T.IntegerType, T.LongType), c.cast("long"), "long").alias("l"),
-        field(T.DoubleType, c + F.lit(0.0), "double").alias("d"),  # -0.0 and 0.0 are one value
-        field(T.TimestampType, c, "timestamp").alias("t"),
-        field(T.StringType, c, "string").alias("s"),
-    )
-
-
-def _value_text(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampType):
-        return utc_text(c)
-    return (c + F.lit(0.0) if isinstance(dtype, T.DoubleType) else c).cast("string")
+def _kind(dtype: T.DataType) -> str:
+    return {T.IntegerType: "long", T.LongType: "long", T.DoubleType: "double", T.TimestampType: "timestamp"}.get(type(dtype), "string")
 
 
-def column_statistics(df: DataFrame, name: str) -> DataFrame:
-    """Nulls, placeholder texts, and smallest and largest value of each column, from one ungrouped pass."""
-    measures, rows = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        placeholder = F.upper(F.trim(c)).isin(*PLACEHOLDER_TEXTS) if isinstance(f.dataType, T.StringType) else F.lit(False)
-        measures += [F.count_if(c.isNull()).alias(f"nulls{i}"), F.count_if(placeholder).alias(f"placeholders{i}"), F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
-        rows.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"nulls{i}").alias("null_count"), F.col(f"placeholders{i}").alias("placeholder_count"),
-                             _value_text(F.col(f"min{i}"), f.dataType).alias("min_text"), _value_text(F.col(f"max{i}"), f.dataType).alias("max_text")))
-    return df.agg(*measures).select(F.explode(F.array(*rows)).alias("c")).select(F.lit(name).alias("table_name"), "c.*")
+def column_profile_of(df: DataFrame, name: str) -> DataFrame:
+    """Nulls, exact distinct values, placeholder texts, and min/max per column of one table.
 
-
-def column_values(df: DataFrame, name: str) -> DataFrame:
-    """Every distinct non-NULL value of every column: a row becomes a cell per column, and repeats merge before the exchange."""
-    cells = [F.when(F.col(f.name).isNotNull(), F.struct(F.lit(f.name).alias("column_name"), _typed_value(F.col(f.name), f.dataType).alias("value"))) for f in df.schema.fields]
-    return df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).select(F.lit(name).alias("table_name"), "c.*").distinct()
+    Columns of one type go together, so that values keep their type: a row becomes one cell per column, cells are
+    counted per distinct value (repeats collapse map-side), then per column.  Each column is read once.
+    """
+    by_kind: dict[str, list[str]] = {}
+    for f in df.schema.fields:
+        by_kind.setdefault(_kind(f.dataType), []).append(f.name)
+    profiles = []
+    for kind, columns in by_kind.items():
+        value = lambda c: F.col(c).cast(kind) + F.lit(0.0) if kind == "double" else F.col(c).cast(kind)  # -0.0 and 0.0 are one value
+        cells = [F.struct(F.lit(i).alias("column"), value(c).alias("value")) for i, c in enumerate(columns)]
+        per_value = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        placeholder = F.upper(F.trim("value")).isin(*PLACEHOLDER_TEXTS) if kind == "string" else F.lit(False)
+        text = utc_text if kind == "timestamp" else lambda c: F.col(c).cast("string")
+        names = F.array(*map(F.lit, columns))
+        per_column = per_value.groupBy("column").agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"), F.count("value").alias("distinct_values"),
+            F.sum(F.when(placeholder, F.col("n")).otherwise(0)).alias("placeholder_count"), F.min("value").alias("low"), F.max("value").alias("high"))
+        profiles.append(per_column.select(
+            F.lit(name).alias("table_name"), F.element_at(names, F.col("column") + 1).alias("column_name"), "null_count", "distinct_values", "placeholder_count",
+            text("low").alias("min_text"), text("high").alias("max_text")))
+    return _union(profiles)
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values, placeholder texts, and min/max per column of every table."""
-    distinct = _union([column_values(tables[n], n).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_values")) for n in TABLE_ORDER])
-    statistics = _union([column_statistics(tables[n], n) for n in TABLE_ORDER])
-    return (statistics.join(distinct, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name", "null_count", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "placeholder_count", "min_text", "max_text"))
+    return _union([column_profile_of(tables[n], n) for n in TABLE_ORDER])
 
 
 def _profile_sql(name: str) -> str:
