@@ -1,41 +1,43 @@
-"""Score texts with a bigram model whose mixture weights are learned by deleted interpolation.
-
-A word's probability after another mixes three maximum-likelihood estimates: of the pair,
-of the word alone, and equal shares for all words.  The weight of the pair's estimate
-depends on how often the first word occurs, in buckets that double in size.  Weights come
-from expectation-maximisation on held-out counts: every training token is left out of the
-counts in turn, which turns a count c into c - 1.
-
-How it scales: texts are read once for counting and never shuffled.  A block of texts sends
-its distinct words and pairs, packed by hash range, once each with their counts.  A range
-adds them up and answers every block with the totals, as one row.  The block's token
-sequence, kept as small numbers, meets the answers and becomes a row of counts in text
-order.  Only sums over the corpus and one histogram of bounded size reach the driver.
+"""Score texts with a trigram model whose mixture weights are learned by deleted interpolation.
+
+A word's probability after two others mixes maximum-likelihood estimates: of the three
+words, of the last two, of the word alone, and equal shares for all words.  The weight of an
+estimate depends on how often the words before occur, in buckets that double in size.
+Weights come from expectation-maximisation on held-out counts: every training token is left
+out of the counts in turn, which turns a count c into c - 1.
+
+How it scales: texts are never shuffled.  A block of texts sends its distinct words, pairs
+and triples, packed by hash range, once each with their counts.  A range adds them up and
+answers every block with the totals.  A second reading of the texts gives each block's token
+sequence as small numbers, which meets the answers and becomes a row of counts in text
+order.  Only sums over the corpus and histograms of bounded size reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.folds import fold
-from crashlens.llm.hash_ranges import pack, range_bits, ranges, run_starts, unpack
+from crashlens.llm.hash_ranges import range_bits, ranges, run_starts
 from crashlens.llm.words import mix, slices, split_words
 from crashlens.session import checkpoint_root
 from crashlens.sources.tables import table_path
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
+#: Words alone, pairs and triples.
+ORDERS = 3
 #: The histogram's steps: eighths of a doubling.
 _STEPS, _NEVER = 8, -(1 << 20)
-_SENT = "block long, range long, hashes binary, counts binary, index binary, docs binary, sizes binary, training binary"
-_ANSWER = "block long, range long, counts binary, index binary, docs binary, sizes binary, training binary, frequencies binary"
-_COUNTED = "docs binary, sizes binary, training binary, words binary, pairs binary, frequencies binary"
+_SENT = "block binary, range long, hashes binary, counts binary"
+_ANSWER = "block binary, range long, counts binary, index binary, hashes binary, docs binary, sizes binary, training binary, frequencies binary"
+_COUNTED = "docs binary, sizes binary, training binary, words binary, pairs binary, triples binary, frequencies binary"
 _KINDS = {"long": pa.int64(), "binary": pa.binary()}
 
 
@@ -57,73 +59,97 @@ def _table(rows: list[dict], schema: str) -> pa.Table:
     return pa.table([pa.array([row.get(name) for row in rows], _KINDS[kind]) for name, kind in fields], names=[name for name, _ in fields])
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The hash of every token with the one before it; of all hashes, 48 bits count."""
-    tokens = tokens & ~np.uint64(0xFFFF)
-    before = np.concatenate(([START], tokens[:-1]))
-    before[np.cumsum(sizes) - sizes] = START
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~np.uint64(0xFFFF)
+def squeeze_hashes(hashes: np.ndarray, bits: int = 48) -> bytes:
+    """The upper ``bits`` bits of sorted hashes, as compressed gaps."""
+    return squeeze(np.diff(hashes >> np.uint64(64 - bits), prepend=np.uint64(0)))
+
+
+def expand_hashes(data: bytes, bits: int = 48) -> np.ndarray:
+    """The hashes behind ``squeeze_hashes``, with zeros for the bits that it leaves out."""
+    return np.cumsum(expand(data).view(np.uint64), dtype=np.uint64) << np.uint64(64 - bits)
 
 
-def _sender(bits: int):
+def _runs(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For pairs, then triples, the hash of every token with those before it in its text; of all hashes, 48 bits count."""
+    tokens = tokens & ~np.uint64(0xFFFF)
+    runs = tokens
+    for _ in range(1, ORDERS):
+        before = np.concatenate(([START], runs[:-1]))
+        before[np.cumsum(sizes) - sizes] = START
+        runs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~np.uint64(0xFFFF)
+        yield runs
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of texts with a name made from what they hold, their tokens' hashes and each text's number of tokens."""
+    for batch in batches:
+        for part in slices(batch):
+            words = split_words(part.column("text"))
+            sizes = np.diff(words.first) + 1
+            tokens = np.full(int(sizes.sum()), END)
+            tokens[np.arange(len(words.hashes)) + words.owner()] = words.hashes
+            name = blake2b(tokens, digest_size=16)
+            for column in ("doc_id", "training"):
+                name.update(part.column(column).to_numpy(zero_copy_only=False).tobytes())
+            yield name.digest(), part, tokens, sizes
+
+
+def _counter(bits: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, sent = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for part in slices(batch):
-                words = split_words(part.column("text"))
-                sizes = np.diff(words.first) + 1
-                tokens = np.full(int(sizes.sum()), END)
-                tokens[np.arange(len(words.hashes)) + words.owner()] = words.hashes
-                training = part.column("training").to_numpy(zero_copy_only=False)
-                learned = np.repeat(training, sizes)
-                block = (task << 32) + sent
-                sent += 1
-                own, index = np.unique(tokens, return_inverse=True)
-                rows = [{"block": block, "range": int(mix(np.array([block], np.uint64))[0] >> np.uint64(64 - bits)) * 2, "index": squeeze(index), "hashes": pack(own),
-                         "docs": part.column("doc_id").to_numpy(zero_copy_only=False).tobytes(), "sizes": squeeze(sizes), "training": training.tobytes()}]
-                counts = np.bincount(index[learned], minlength=len(own))
-                rows += [{"block": block, "range": number * 2, "hashes": own[at].tobytes(), "counts": squeeze(counts[at])} for number, at in ranges(own, bits)]
-                own, index = np.unique(_pairs(tokens, sizes), return_inverse=True)
+        for block, part, tokens, sizes in _blocks(batches):
+            learned = np.repeat(part.column("training").to_numpy(zero_copy_only=False), sizes)
+            for kind, runs in enumerate((tokens, *_runs(tokens, sizes))):
+                own, index = np.unique(runs, return_inverse=True)
                 counts = np.bincount(index[learned], minlength=len(own))
-                rows += [{"block": block, "range": number * 2 + 1, "hashes": pack(own[at]), "counts": squeeze(counts[at])} for number, at in ranges(own, bits)]
+                rows = [{"block": block, "range": number * ORDERS + kind, "hashes": squeeze_hashes(own[at], 48 if kind else 64), "counts": squeeze(counts[at])} for number, at in ranges(own, bits)]
                 yield from _table(rows, _SENT).to_batches()
     return send
 
 
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, part, tokens, sizes in _blocks(batches):
+        own, index = np.unique(tokens, return_inverse=True)
+        row = {"block": block, "index": squeeze(index), "hashes": squeeze_hashes(own), "docs": part.column("doc_id").to_numpy(zero_copy_only=False).tobytes(),
+               "sizes": squeeze(sizes), "training": part.column("training").to_numpy(zero_copy_only=False).tobytes()}
+        yield from _table([row], _ANSWER).to_batches()
+
+
 def _add_up(group: pa.Table) -> pa.Table:
     """Answer each block of a range with the corpus totals of what it sent."""
-    rows, sent = [], []
-    for row in group.to_pylist():
-        (sent if row["index"] is None else rows).append(row)
-    rows = [row | {"counts": row["hashes"]} for row in rows]
-    if sent:
-        alone = sent[0]["range"] % 2 == 0
-        parts = [np.frombuffer(x["hashes"], np.uint64) if alone else unpack(x["hashes"]) for x in sent]
-        hashes, counts = np.concatenate(parts), np.concatenate([expand(x["counts"]) for x in sent])
-        order = np.argsort(hashes, kind="stable")
-        runs = run_starts(hashes[order])
-        totals = np.add.reduceat(counts[order], runs)
-        back = np.empty(len(hashes), np.int64)
-        back[order] = np.repeat(totals, np.diff(np.append(runs, len(order))))
-        cuts = np.cumsum([0, *map(len, parts)])
-        rows += [{"block": x["block"], "range": x["range"], "counts": squeeze(back[a:b])} for x, a, b in zip(sent, cuts[:-1], cuts[1:], strict=True)]
-        if alone:
-            values, number = np.unique(totals[totals > 0], return_counts=True)
-            rows.append({"block": -1 - sent[0]["range"], "range": 0, "frequencies": np.stack((values, number)).astype(np.int64).tobytes()})
+    sent = group.to_pylist()
+    alone = sent[0]["range"] % ORDERS == 0
+    parts = [expand_hashes(x["hashes"], 64 if alone else 48) for x in sent]
+    hashes, counts = np.concatenate(parts), np.concatenate([expand(x["counts"]) for x in sent])
+    order = np.argsort(hashes, kind="stable")
+    runs = run_starts(hashes[order])
+    totals = np.add.reduceat(counts[order], runs)
+    back = np.empty(len(hashes), np.int64)
+    back[order] = np.repeat(totals, np.diff(np.append(runs, len(order))))
+    cuts = np.cumsum([0, *map(len, parts)])
+    rows = [{"block": x["block"], "range": x["range"], "counts": squeeze(back[a:b])} for x, a, b in zip(sent, cuts[:-1], cuts[1:], strict=True)]
+    if alone:
+        values, number = np.unique(totals[totals > 0], return_counts=True)
+        rows.append({"block": str(sent[0]["range"]).encode(), "frequencies": np.stack((values, number)).astype(np.int64).tobytes()})
     return _table(rows, _ANSWER)
 
 
 def _in_text_order(group: pa.Table) -> pa.Table:
-    """A block's documents with the corpus count of each token and of each token with the one before it."""
-    rows = sorted(group.to_pylist(), key=lambda x: x["range"])
+    """A block's documents with the corpus counts of each token and of its runs with those before it."""
+    rows = group.to_pylist()
     if rows[0]["frequencies"] is not None:
         return _table(rows, _COUNTED)
-    block = next(x for x in rows if x["index"] is not None)
-    answers = [np.concatenate([expand(x["counts"]) for x in rows if x["index"] is None and x["range"] % 2 == kind]) for kind in (0, 1)]
-    index = expand(block["index"])
-    pairs = _pairs(unpack(block["counts"])[index], expand(block["sizes"]))
-    in_order = np.unique(pairs, return_inverse=True)[1]
-    return _table([block | {"words": squeeze(answers[0][index]), "pairs": squeeze(answers[1][in_order])}], _COUNTED)
+    # Blocks that hold the same share a name, and so do their equal answers.
+    answers = {x["range"]: x["counts"] for x in rows if x["range"] is not None}
+    blocks = [x for x in rows if x["range"] is None]
+    if not answers or not blocks:
+        raise ValueError("the texts came in another order when they were read again: write them to a table first")
+    totals = [np.concatenate([expand(answers[x]) for x in sorted(answers) if x % ORDERS == kind]) for kind in range(ORDERS)]
+    index = expand(blocks[0]["index"])
+    counts = [totals[0][index]]
+    for runs, total in zip(_runs(expand_hashes(blocks[0]["hashes"])[index], expand(blocks[0]["sizes"])), totals[1:], strict=True):
+        counts.append(total[np.unique(runs, return_inverse=True)[1]])
+    counts = dict(zip(("words", "pairs", "triples"), map(squeeze, counts), strict=True))
+    return _table([x | counts for x in blocks], _COUNTED)
 
 
 def best_weight(ratios: np.ndarray, counts: np.ndarray) -> float:
@@ -139,33 +165,48 @@ def best_weight(ratios: np.ndarray, counts: np.ndarray) -> float:
 
 
 class Mixture:
-    """Corpus sums and mixture weights; ``of_pairs`` has a weight for each bucket of the first word's count."""
+    """Corpus sums and mixture weights; ``of_runs`` has, for pairs and for triples, a weight for each bucket of the count of the words before."""
 
     def __init__(self, tokens: int, distinct: int, texts: int):
         self.tokens, self.distinct, self.texts = tokens, distinct, texts
-        self.of_words, self.of_pairs = 0.0, np.zeros(66)
+        self.of_words, self.of_runs = 0.0, np.zeros((ORDERS - 1, 66))
+
+    def estimate(self, counts: list[np.ndarray], sizes: np.ndarray, order: int, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's bucket and the estimate from runs of ``order`` tokens.
+
+        ``counts`` has the tokens' corpus counts alone, in pairs and in triples.  ``left_out`` is 1 to take the token itself out of them.
+        """
+        before = np.concatenate(([0], counts[order - 2][:-1]))
+        before[np.cumsum(sizes) - sizes] = self.texts
+        before = np.maximum(before - left_out, 0)
+        return np.frexp(before.astype(float))[1], (counts[order - 1] - left_out) / np.maximum(before, 1)
+
+    def probability(self, counts: list[np.ndarray], sizes: np.ndarray, order: int = ORDERS, left_out: int = 0) -> np.ndarray:
+        """Each token's probability after the ``order - 1`` tokens before it."""
+        if order == 1:
+            return self.of_words * (counts[0] - left_out) / max(1, self.tokens - left_out) + (1 - self.of_words) / (self.distinct + 1)
+        bucket, own = self.estimate(counts, sizes, order, left_out)
+        weight = self.of_runs[order - 2][bucket]
+        return weight * own + (1 - weight) * self.probability(counts, sizes, order - 1, left_out)
+
 
-    def parts(self, words: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's bucket, its pair's estimate, and what that is mixed with. ``left_out`` is 1 to take the token itself out of the counts."""
-        first = np.concatenate(([0], words[:-1]))
-        first[np.cumsum(sizes) - sizes] = self.texts
-        first = np.maximum(first - left_out, 0)
-        bucket = np.frexp(first.astype(float))[1]
-        alone = self.of_words * (words - left_out) / max(1, self.tokens - left_out) + (1 - self.of_words) / (self.distinct + 1)
-        return bucket, (pairs - left_out) / np.maximum(first, 1), alone
+def _counts(row: dict) -> list[np.ndarray]:
+    return [expand(row[name]) for name in ("words", "pairs", "triples")]
 
 
-def _histogram(mixture: Mixture):
+def _histogram(mixture: Mixture, order: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sizes = expand(row["sizes"])
+                sizes, counts = expand(row["sizes"]), _counts(row)
                 learned = np.repeat(np.frombuffer(row["training"], bool), sizes)
-                bucket, pair, alone = (x[learned] for x in mixture.parts(expand(row["words"]), expand(row["pairs"]), sizes, left_out=1))
-                ratio = np.full(len(pair), _NEVER, np.int64)
-                ratio[pair > 0] = np.rint(_STEPS * np.log2(pair[pair > 0] / alone[pair > 0]))
-                cells, counts = np.unique(np.stack((bucket.astype(np.int64), ratio)), axis=1, return_counts=True)
-                yield pa.record_batch([*map(pa.array, cells), pa.array(counts)], names=["bucket", "ratio", "tokens"])
+                bucket, own = (x[learned] for x in mixture.estimate(counts, sizes, order, left_out=1))
+                lower = mixture.probability(counts, sizes, order - 1, left_out=1)[learned]
+                ratio = np.full(len(own), _NEVER, np.int64)
+                ratio[own > 0] = np.rint(_STEPS * np.log2(own[own > 0] / lower[own > 0]))
+                cells, tokens = np.unique((bucket.astype(np.int64) << 32) + ratio, return_counts=True)
+                bucket = (cells + (1 << 31)) >> 32
+                yield pa.record_batch([pa.array(bucket), pa.array(cells - (bucket << 32)), pa.array(tokens)], names=["bucket", "ratio", "tokens"])
     return measure
 
 
@@ -173,22 +214,19 @@ def _scorer(mixture: Mixture):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sizes, words = expand(row["sizes"]), expand(row["words"])
+                sizes, counts = expand(row["sizes"]), _counts(row)
                 starts = np.cumsum(sizes) - sizes
-                bucket, pair, alone = mixture.parts(words, expand(row["pairs"]), sizes)
-                weight = mixture.of_pairs[bucket]
-                base = np.log10((words + 1) / (mixture.tokens + mixture.distinct + 1))
+                base = np.log10((counts[0] + 1) / (mixture.tokens + mixture.distinct + 1))
                 docs = np.frombuffer(row["docs"], np.int64)
-                yield pa.record_batch([docs, sizes, np.add.reduceat((words > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
-                                       np.add.reduceat(np.log10(weight * pair + (1 - weight) * alone), starts)], names=["row", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.record_batch([docs, sizes, np.add.reduceat((counts[0] > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
+                                       np.add.reduceat(np.log10(mixture.probability(counts, sizes)), starts)], names=["row", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Blocks of texts as corpus counts in text order, and how many words have each count. ``docs`` has doc_id, text and training."""
-    return (docs.mapInArrow(_sender(range_bits(docs)), _SENT)
-            .groupBy("range").applyInArrow(_add_up, _ANSWER)
-            .groupBy("block").applyInArrow(_in_text_order, _COUNTED))
+    answers = docs.mapInArrow(_counter(range_bits(docs)), _SENT).groupBy("range").applyInArrow(_add_up, _ANSWER)
+    return docs.mapInArrow(_sequences, _ANSWER).union(answers).groupBy("block").applyInArrow(_in_text_order, _COUNTED)
 
 
 def learn(counted: DataFrame) -> Mixture:
@@ -208,10 +246,11 @@ def learn(counted: DataFrame) -> Mixture:
     if rows:
         steps, tokens = (np.array([r[c] for r in rows], float) for c in ("step", "tokens"))
         mixture.of_words = best_weight(value(steps) * (mixture.distinct + 1) / max(1, mixture.tokens - 1), tokens)
-    cells = blocks.mapInArrow(_histogram(mixture), "bucket long, ratio long, tokens long").groupBy("bucket", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
-    for bucket in {r["bucket"] for r in cells} - {0}:
-        ratio, tokens = (np.array([r[c] for r in cells if r["bucket"] == bucket], float) for c in ("ratio", "tokens"))
-        mixture.of_pairs[bucket] = best_weight(value(ratio), tokens)
+    for order in range(2, ORDERS + 1):
+        cells = blocks.mapInArrow(_histogram(mixture, order), "bucket long, ratio long, tokens long").groupBy("bucket", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
+        for bucket in {r["bucket"] for r in cells} - {0}:
+            ratio, tokens = (np.array([r[c] for r in cells if r["bucket"] == bucket], float) for c in ("ratio", "tokens"))
+            mixture.of_runs[order - 2][bucket] = best_weight(value(ratio), tokens)
     return mixture
 
 
@@ -221,7 +260,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_tokens, n_known (tokens that training texts have), train_tokens, base_score (the log10
     probability by smoothed word counts alone) and score (by the mixture).  Words are what white space parts,
     without regard to the case of A-Z; each text ends with a token of its own, so a null or empty text has one.
-    If nothing is learned from, every word is as likely as any other.
+    If nothing is learned from, every word is as likely as any other.  The texts are read twice and must come in
+    the same order each time, as a table at rest gives them; otherwise the job fails.
     """
     checkpoint_root(docs.sparkSession)
     missing = F.lit(-(1 << 63)).cast("long")
