@@ -33,6 +33,8 @@ from crashlens.sources.tables import table_path
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Words alone, pairs and triples.
 ORDERS = 3
+#: Bytes of text in a block and for each hash range.  Larger blocks repeat fewer words; larger ranges make fewer, longer rows.
+_BLOCK_BYTES, _RANGE_BYTES = 12 << 20, 16 << 20
 #: The histogram's steps: eighths of a doubling.
 _STEPS, _NEVER = 8, -(1 << 20)
 _SENT = "block binary, range long, hashes binary, counts binary"
@@ -83,7 +85,7 @@ def _runs(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of texts with a name made from what they hold, their tokens' hashes and each text's number of tokens."""
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most=_BLOCK_BYTES):
             words = split_words(part.column("text"))
             sizes = np.diff(words.first) + 1
             tokens = np.full(int(sizes.sum()), END)
@@ -225,7 +227,7 @@ def _scorer(mixture: Mixture):
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Blocks of texts as corpus counts in text order, and how many words have each count. ``docs`` has doc_id, text and training."""
-    answers = docs.mapInArrow(_counter(range_bits(docs)), _SENT).groupBy("range").applyInArrow(_add_up, _ANSWER)
+    answers = docs.mapInArrow(_counter(range_bits(docs, bytes_each=_RANGE_BYTES)), _SENT).groupBy("range").applyInArrow(_add_up, _ANSWER)
     return docs.mapInArrow(_sequences, _ANSWER).union(answers).groupBy("block").applyInArrow(_in_text_order, _COUNTED)
 
 
