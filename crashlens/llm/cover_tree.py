@@ -154,13 +154,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int
 
     Both tables have vec_id and vector, an array of whole numbers.  A query isn't compared with rows of its
     own id, nor with vectors of another length.  Ties go to the smaller vec_id.  A query with fewer partners
-    has fewer rows.
+    has fewer rows.  A repeated query row counts once; a query id with several vectors gets the best matches of
+    all of them.  A repeated row of ``vectors`` is a match of its own each time.
     """
     spark = vectors.sparkSession
     blocks = max(1, -(-queries.count() // query_block))
     found = []
     for i in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).select("vec_id", "vector").toArrow().combine_chunks()
+        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).select("vec_id", "vector").distinct().toArrow().combine_chunks()
         held = [m for batch in block.to_batches() for m in _matrices(batch)]
         found.append(vectors.select("vec_id", "vector").mapInArrow(_searcher(spark.sparkContext.broadcast(held), k), "query_id long, vec_id long, score long"))
     every = found[0]

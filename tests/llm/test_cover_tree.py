@@ -44,6 +44,11 @@ def test_odd_rows(spark):
     assert search(spark, [(0, [1.0])], 50) == []
 
 
+def test_repeated_query_row_counts_once(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), *((i, [float(i), 1.0]) for i in range(1, 9))]
+    assert search(spark, rows, 50) == all_pairs(rows[1:], 50)
+
+
 def test_trees_skip_pairs(monkeypatch):
     rng = np.random.default_rng(4)
     vectors = (256 * np.repeat(rng.normal(size=(20, 16)) * 5, 300, axis=0) + rng.integers(-9, 9, (6000, 16))).astype(np.int64)
