@@ -2,8 +2,8 @@
 
 Existence tests are written as ``left_semi`` / ``left_anti`` joins so that
 rows never multiply.  A key set is broadcast only when its size is proven
-(it comes from a ``limit``, such as a top-k set); otherwise
-Spark's planner and adaptive execution choose the strategy from runtime sizes.
+(it comes from a ``limit``, such as a top-k set); any other grows with the
+tables and is merged (``merged``).
 """
 
 from __future__ import annotations
@@ -14,25 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def merged(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that grows with the tables: joined by sorting and merging, never broadcast.
+
+    Spark guesses a side's size from its compressed files or cache.  A side of hundreds of MB can pass for a
+    small one, and a broadcast then holds all of it in the driver and in every executor.
+    """
+    return df.hint("merge")
+
+
 def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str], bound: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (NULL never matches).
 
     ``bound`` is a proven upper limit on the rows of ``keys``, such as the
-    ``k`` of a top-k set; only then is the set broadcast.  Without a bound the
-    planner decides from runtime sizes (adaptive execution turns a join into a
-    broadcast only when the measured side is small).
+    ``k`` of a top-k set; only then is the set broadcast.
     """
     on = [on] if isinstance(on, str) else list(on)
     right = keys.select(*on)
-    if bound is not None:
-        right = F.broadcast(right)
+    right = merged(right) if bound is None else F.broadcast(right)
     return df.join(right, on, "left_semi").select(*df.columns)
 
 
 def drop_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` value has no match in ``keys`` (a NULL key is kept)."""
     on = [on] if isinstance(on, str) else list(on)
-    return df.join(keys.select(*on), on, "left_anti").select(*df.columns)
+    return df.join(merged(keys.select(*on)), on, "left_anti").select(*df.columns)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

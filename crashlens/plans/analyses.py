@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.membership import drop_members, keep_members
+from crashlens.operators.membership import drop_members, keep_members, merged
 from crashlens.operators.ranking import arg_max, rank_band, top_k, top_per_group
 from crashlens.plans import relations as R
 from crashlens.schemas import UNIT_KEY
@@ -182,7 +182,7 @@ def top_speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame,
     speeding = R.licensed_speeding_charges(persons, charges, word).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("charges"))
     counts = (
-        kept.join(speeding, list(UNIT_KEY))
+        kept.join(merged(speeding), list(UNIT_KEY))
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("count"))
     )

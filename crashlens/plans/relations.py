@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.membership import keep_members
+from crashlens.operators.membership import keep_members, merged
 from crashlens.operators.ranking import top_k
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
 from crashlens.session import checkpoint_root
@@ -109,7 +109,7 @@ def style_ethnicity_counts(persons: DataFrame, units: DataFrame, deduplicate: bo
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        people.join(styles, list(UNIT_KEY))
+        people.join(merged(styles), list(UNIT_KEY))
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
         .agg(F.sum("n").alias("count"))
     )
@@ -228,7 +228,7 @@ def offence_counts_by_state(units: DataFrame, charges: DataFrame) -> DataFrame:
     unit_rows = units.distinct().groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("unit_rows"))
     charge_rows = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
     return (
-        unit_rows.join(charge_rows, list(UNIT_KEY))
+        unit_rows.join(merged(charge_rows), list(UNIT_KEY))
         .groupBy("VEH_LIC_STATE_ID")
         .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count"))
     )
@@ -341,7 +341,7 @@ def cohort_profile(profile: DataFrame, charges: DataFrame, colours_k: int = COLO
     colours = top_k(profile.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID")
                     .agg(F.sum("unit_rows").alias("count")), colours_k, "count", "VEH_COLOR_ID")
     charges_per_unit = charges.groupBy(*UNIT_KEY).agg(F.count("CHARGE").alias("charges"))
-    states = top_k(profile.join(charges_per_unit, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
+    states = top_k(profile.join(merged(charges_per_unit), list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID")
                    .agg(F.sum(F.col("unit_rows") * F.col("charges")).alias("Offense_Count")),
                    states_k, "Offense_Count", "VEH_LIC_STATE_ID")
     return keep_members(keep_members(profile, colours, "VEH_COLOR_ID", bound=colours_k),
@@ -350,7 +350,7 @@ def cohort_profile(profile: DataFrame, charges: DataFrame, colours_k: int = COLO
 
 def licensed_speeding_charges(persons: DataFrame, charges: DataFrame, word: str = "SPEED") -> DataFrame:
     """Speeding charge rows whose person key is a licensed driver."""
-    return speeding_charges(charges, word).join(licensed_persons(persons), list(PERSON_KEY), "left_semi")
+    return speeding_charges(charges, word).join(merged(licensed_persons(persons)), list(PERSON_KEY), "left_semi")
 
 
 def speeding_cohort(persons: DataFrame, units: DataFrame, charges: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -363,7 +363,7 @@ def speeding_cohort(persons: DataFrame, units: DataFrame, charges: DataFrame, de
     kept = cohort_profile(shared_unit_profile(units, deduplicate), charges)
     rows = kept.select(*UNIT_KEY, "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID",
                        F.explode(F.sequence(F.lit(1), F.col("unit_rows"))).alias("_copy"))
-    return licensed_speeding_charges(persons, charges).join(rows, list(UNIT_KEY)).select(
+    return licensed_speeding_charges(persons, charges).join(merged(rows), list(UNIT_KEY)).select(
         "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR",
         "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID",
     )

@@ -36,3 +36,13 @@ def test_top_sets_are_broadcast_with_a_limit(spark, sf001):
     plan = _plan(analyses.top_speeding_makes_job(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "TakeOrderedAndProject(limit=10" in plan and "TakeOrderedAndProject(limit=25" in plan
+
+
+GROWING_JOINS = [analyses.top_ethnicity_by_body_style_job, analyses.top_alcohol_zips_job,
+                 analyses.severe_crashes_without_property_damage_job, relations.top_offence_states_job]
+
+
+@pytest.mark.parametrize("job", GROWING_JOINS, ids=lambda j: j.__name__)
+def test_sides_that_grow_are_merged(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
