@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.codes import age_band
 from crashlens.functions.text import code
+from crashlens.operators.membership import merged
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
 from crashlens.session import checkpoint_root, work_dir
 from crashlens.sources.tables import read_table
@@ -43,7 +44,7 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
         *(code(c).alias(c) for c in PERSON_CATEGORIES), age_band("PRSN_AGE").alias("age_band"),
         F.coalesce(F.col("PRSN_BAC_TEST_RSLT"), F.lit(-1.0)).alias("bac"),
         F.col("PRSN_BAC_TEST_RSLT").isNull().cast("double").alias("bac_missing"))
-    joined = people.join(unit_attrs, list(UNIT_KEY), "left")
+    joined = people.join(merged(unit_attrs), list(UNIT_KEY), "left")
     return joined.select(
         "*", F.coalesce(F.col("VEH_MOD_YEAR").cast("double"), F.lit(0.0)).alias("model_year"),
         F.col("VEH_MOD_YEAR").isNull().cast("double").alias("model_year_missing")).drop("VEH_MOD_YEAR")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.membership import drop_members, keep_members
+from crashlens.operators.membership import drop_members, keep_members, merged
 from crashlens.operators.ranking import arg_max, number_rows, rank_band, ranking_order, top_k, top_per_group
 from crashlens.plans import relations as R
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
@@ -139,7 +139,7 @@ FILTER_GREATER_SQL = "SELECT * FROM units WHERE TRY_CAST(substring(VEH_DMAG_SCL_
 def join_unit_key(spark: SparkSession, root: str) -> DataFrame:
     """Inner join of persons and units on the unit key; rows multiply."""
     units = _t(spark, root, "units").select(*UNIT_KEY, "VEH_BODY_STYL_ID")
-    return _t(spark, root, "persons").select(*PERSON_KEY, "PRSN_ETHNICITY_ID").join(units, list(UNIT_KEY))
+    return _t(spark, root, "persons").select(*PERSON_KEY, "PRSN_ETHNICITY_ID").join(merged(units), list(UNIT_KEY))
 
 
 JOIN_UNIT_KEY_SQL = """SELECT p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR, p.PRSN_ETHNICITY_ID, u.VEH_BODY_STYL_ID

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import county
+from crashlens.operators.membership import merged
 from crashlens.plans.current import current_crashes
 from crashlens.plans.timeline import _CURRENT, _county_sql
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
@@ -77,7 +78,7 @@ def body_style_severity_pivot(units: DataFrame, persons: DataFrame) -> DataFrame
     people = (persons.distinct().groupBy(*UNIT_KEY, bucket.alias("bucket"))
               .agg(F.count(F.lit(1)).alias("n")))
     names = [n for n, _ in SEVERITY_COLUMNS] + ["other"]
-    pivot = (people.join(styles, list(UNIT_KEY))
+    pivot = (people.join(merged(styles), list(UNIT_KEY))
              .groupBy("style").pivot("bucket", names).agg(F.sum("n")))
     return pivot.select("style", *(F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import analyses, rates, relations, timeline
+from crashlens.plans import analyses, primitives, rates, relations, rollups, timeline
 
 
 def _plan(df) -> str:
@@ -39,7 +39,8 @@ def test_top_sets_are_broadcast_with_a_limit(spark, sf001):
 
 
 GROWING_JOINS = [analyses.top_ethnicity_by_body_style_job, analyses.top_alcohol_zips_job,
-                 analyses.severe_crashes_without_property_damage_job, relations.top_offence_states_job]
+                 analyses.severe_crashes_without_property_damage_job, relations.top_offence_states_job,
+                 primitives.join_unit_key, rollups.body_style_severity_pivot_job]
 
 
 @pytest.mark.parametrize("job", GROWING_JOINS, ids=lambda j: j.__name__)
