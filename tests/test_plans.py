@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import analyses, primitives, rates, relations, rollups, timeline
+from crashlens.plans import analyses, narratives, primitives, rates, relations, rollups, timeline
+from crashlens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -47,3 +48,9 @@ GROWING_JOINS = [analyses.top_ethnicity_by_body_style_job, analyses.top_alcohol_
 def test_sides_that_grow_are_merged(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_shingles_are_merged(spark, sf001):
+    shingles = narratives.shingle_hashes(narratives.current_narratives(read_table(spark, sf001, "crashes")))
+    plan = _plan(narratives.rare_shingles(shingles, narratives.NEAR_DUPLICATE_THRESHOLD))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
