@@ -12,7 +12,7 @@ from crashlens.functions.codes import vin_status
 from crashlens.operators.components import connected_components
 from crashlens.operators.quantiles import lower_quantile
 from crashlens.operators.versions import latest_versions
-from crashlens.plans.narratives import current_narratives, narrative_near_duplicates, rare_shingles, shingle_hashes
+from crashlens.plans.narratives import current_narratives, narrative_near_duplicates, narrative_term_counts, rare_shingles, shingle_hashes
 from crashlens.schemas import CRASHES
 
 
@@ -115,6 +115,11 @@ def _with_narratives(spark, rows):
     return spark.createDataFrame([(i, 0, *[None] * 9, text) for i, text in rows], CRASHES)
 
 
+def test_a_term_repeated_in_a_narrative_counts_one_crash(spark):
+    got = narrative_term_counts(_with_narratives(spark, [(1, "Red car, RED light"), (2, "red1red"), (3, "42"), (4, None)]))
+    assert sorted(map(tuple, got.collect())) == [("car", 1, 1), ("light", 1, 1), ("red", 4, 2)]
+
+
 def _similarity(a, b):
     sets = [{tuple(t[i : i + 3]) for i in range(max(1, len(t) - 2))} for t in (a.split(), b.split())]
     return len(sets[0] & sets[1]) / len(sets[0] | sets[1])

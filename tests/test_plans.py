@@ -3,6 +3,8 @@ column pruning reach the Parquet scan, and only bounded sets are broadcast."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from crashlens.plans import analyses, narratives, primitives, rates, relations, rollups, timeline
@@ -54,3 +56,9 @@ def test_shingles_are_merged(spark, sf001):
     shingles = narratives.shingle_hashes(narratives.current_narratives(read_table(spark, sf001, "crashes")))
     plan = _plan(narratives.rare_shingles(shingles, narratives.NEAR_DUPLICATE_THRESHOLD))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_terms_are_counted_without_a_group_per_crash_and_term(spark, sf001):
+    plan = _plan(narratives.narrative_term_counts_job(spark, sf001))
+    keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", plan)}
+    assert keys == {"CRASH_ID", "term"}
