op6_cover_tree: compare small pairs of tree nodes in one product

Symptom: The search spent nearly all its time in Python on vectors that its bounds cannot rule out.
Evidence: One task made 116,736 matrix products of about 75 vector pairs each, and skipped none of the pairs.
Fix: Two nodes with at most 32,768 pairs of vectors are compared in one product instead of going down to their leaves; only vectors that reach a query's best are sorted.
Effect: at 0.6 GB of input CPU 174 -> 132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 16378 -> 907 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 1403 -> 77 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 183 -> 132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -23,6 +23,8 @@ QUERY_BLOCK = 20_000
 _TREE_ROWS = 32_768
 _LEAF = 64
 _CHILDREN = 48
+# So few pairs of vectors cost less in one matrix product than bounds for the children of their nodes.
+_PRODUCT = 32_768
 _LOWEST = np.iinfo(np.int64).min
 
 
@@ -84,7 +86,7 @@ class Search:
     def _visit(self, group: Node, node: Node) -> None:
         if _bound(group, node) < self.scores[group.rows, -1].min():
             return
-        if not group.children and not node.children:
+        if len(group.rows) * len(node.rows) <= _PRODUCT or not group.children and not node.children:
             self._compare(group.rows, node.rows)
         elif node.children and (not group.children or node.radius >= group.radius):
             for child in sorted(node.children, key=lambda x: -_bound(group, x)):
@@ -97,8 +99,9 @@ class Search:
         scores = (self.left[queries] @ self.right[rows].T).astype(np.int64)
         ids = self.vector_ids[rows]
         scores[self.query_ids[queries][:, None] == ids] = _LOWEST
-        better = scores.max(axis=1) >= self.scores[queries, -1]
-        queries, scores = queries[better], scores[better]
+        better = scores >= self.scores[queries, -1:]
+        some, near = better.any(axis=1), better.any(axis=0)
+        queries, ids, scores = queries[some], ids[near], scores[some][:, near]
         if len(queries):
             scores = np.hstack((self.scores[queries], scores))
             ids = np.hstack((self.ids[queries], np.broadcast_to(ids, (len(queries), len(ids)))))

@@ -58,3 +58,19 @@ def test_trees_skip_pairs(monkeypatch):
     s = cover_tree.Search(np.arange(0, 6000, 50), vectors[::50], 5)
     s.add(np.arange(6000), vectors)
     assert sum(compared) < 0.5 * 120 * 6000
+
+
+def test_vectors_without_skips_take_few_products(monkeypatch):
+    vectors = np.random.default_rng(5).integers(-99, 99, (6000, 32))
+    compared = []
+    plain = cover_tree.Search._compare
+    monkeypatch.setattr(cover_tree.Search, "_compare", lambda self, q, r: (compared.append(len(q) * len(r)), plain(self, q, r))[1])
+    s = cover_tree.Search(np.arange(0, 6000, 10), vectors[::10], 5)
+    s.add(np.arange(6000), vectors)
+    assert len(compared) < sum(compared) / 500
+
+
+def test_repeated_vector_matches_each_time(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [1.0, 1.0]), (1, [0.0, 1.0]), (None, [9.0, 9.0]), (3, None)]
+    one = 256 * 256
+    assert search(spark, rows, 50) == [(0, 1, 1, 5 * one), (0, 2, 1, 5 * one), (0, 3, 2, 3 * one), (0, 4, 1, 2 * one)]
