crash_report: read every extract once

Symptom: The report parsed the charges extract three times, and executors could fill the same cached table twice.
Evidence: Three stages each scanned the charges file, and answers starting together repeated part of the work on the cached persons (99,858 rows in one run).
Fix: Charges are kept for the run like persons and units, all three with only the columns the answers use, and are filled before the answers start side by side.
Effect: at 1 GB of input CPU 830 -> 882 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.24 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2840 -> 2854 s, shuffle 11.90 -> 11.90 GB, spill 0.00 -> 0.00 GB, read 29.46 -> 19.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 789 -> 846 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,10 +1,11 @@
 """The standard crash report: load four extracts, answer the eight questions,
 save four answers as CSV reports and return the four single-value answers.
 
-Persons and units are reduced to distinct rows once and kept in memory (with
-spill to disk) for the eight analyses, then released.  The single-value
-answers are written next to the CSV reports and returned from that copy, so
-the returned table does not depend on the released cache.
+Persons and units are reduced to distinct rows once.  They and the charges are
+kept in memory (with spill to disk) for the eight analyses, with only the
+columns these need, then released.  The single-value answers are written next
+to the CSV reports and returned from that copy, so the returned table does not
+depend on the released cache.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.schemas import PERSON_KEY, UNIT_KEY
 from crashlens.sources.csv import load_charges, load_damages, load_persons, load_units
 from crashlens.session import work_dir
 from crashlens.sources.sinks import save_single_csv
@@ -32,6 +34,13 @@ SAVED_ANSWERS = (
 PRINTED_ANSWERS = ("male_fatality_crashes", "charged_two_wheelers", "top_female_crash_state",
                    "severe_crashes_without_property_damage")
 
+# What the analyses read of the tables that several of them use.
+PERSON_COLUMNS = (*PERSON_KEY, "PRSN_INJRY_SEV_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_ALC_RSLT_ID",
+                  "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP")
+UNIT_COLUMNS = (*UNIT_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID",
+                "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "TOT_INJRY_CNT", "DEATH_CNT")
+CHARGE_COLUMNS = (*PERSON_KEY, "CHARGE")
+
 
 def answers(persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame,
             deduplicate: bool = True) -> dict[str, DataFrame]:
@@ -67,12 +76,14 @@ def crash_report_tables(spark: SparkSession, persons: DataFrame, units: DataFram
     Writes ``answerAnalytics4/5/6/8`` (one headed CSV part file each, replacing
     earlier output) and ``summary`` (the four printed answers), and returns
     the summary as ``metric, value`` text.  With ``deduplicate`` persons and
-    units are first reduced to distinct rows and kept in memory for the eight
-    analyses; pass ``False`` when they already hold distinct rows.
+    units are first reduced to distinct rows; pass ``False`` when they already
+    hold distinct rows.  Every table is read once.
     """
     if deduplicate:
-        persons = persons.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        units = units.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        persons, units = persons.distinct(), units.distinct()
+    kept = [table.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+            for table, columns in ((persons, PERSON_COLUMNS), (units, UNIT_COLUMNS), (charges, CHARGE_COLUMNS))]
+    persons, units, charges = kept
     try:
         results = answers(persons, units, charges, damages, deduplicate=False)
         # The five outputs are independent jobs over the same cached tables;
@@ -82,12 +93,13 @@ def crash_report_tables(spark: SparkSession, persons: DataFrame, units: DataFram
         writes.append(lambda: printed_summary(results).coalesce(1).write.mode("overwrite")
                       .parquet(f"{out_dir}/summary"))
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            # Answers that start on an empty cache would each compute it, on different executors.
+            list(pool.map(DataFrame.count, kept))
             for done in [pool.submit(w) for w in writes]:
                 done.result()
     finally:
-        if deduplicate:
-            persons.unpersist()
-            units.unpersist()
+        for table in kept:
+            table.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
 
 
@@ -97,17 +109,11 @@ def crash_report(spark: SparkSession, persons_path: str, units_path: str, charge
 
     Persons and units are read binding columns by header name, charges and
     damages with their declared schemas; malformed lines are dropped.  The
-    loaders reduce persons and units to distinct rows and keep them cached
-    for the run.
+    loaders reduce persons and units to distinct rows.
     """
-    persons = load_persons(spark, persons_path)
-    units = load_units(spark, units_path)
-    try:
-        return crash_report_tables(spark, persons, units, load_charges(spark, charges_path),
-                                   load_damages(spark, damages_path), out_dir, deduplicate=False)
-    finally:
-        persons.unpersist()
-        units.unpersist()
+    return crash_report_tables(spark, load_persons(spark, persons_path, persist=False),
+                               load_units(spark, units_path, persist=False), load_charges(spark, charges_path),
+                               load_damages(spark, damages_path), out_dir, deduplicate=False)
 
 
 def crash_report_tables_job(spark: SparkSession, root: str) -> DataFrame:

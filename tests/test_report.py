@@ -6,7 +6,8 @@ import glob
 import os
 
 from crashlens.plans import analyses as A
-from crashlens.plans.report import SAVED_ANSWERS, crash_report
+from crashlens.plans.report import PRINTED_ANSWERS, SAVED_ANSWERS, answers, crash_report, crash_report_tables
+from crashlens.schemas import TABLES
 from crashlens.sources.csv import read_csv_text
 from crashlens.sources.tables import read_table
 from tests.oracle import duckdb_for, normalise
@@ -46,10 +47,44 @@ def test_report_matches_the_analyses(spark, sf001, tmp_path):
 
 
 def test_report_over_loaded_tables(spark, sf001, tmp_path):
-    from crashlens.plans.report import crash_report_tables
     t = {n: read_table(spark, sf001, n) for n in ("persons", "units", "charges", "damages")}
     summary = {r.metric: r.value for r in crash_report_tables(spark, t["persons"], t["units"], t["charges"],
                                                               t["damages"], str(tmp_path / "r")).collect()}
     con = duckdb_for(sf001)
     assert summary["charged_two_wheelers"] == str(con.execute(A.CHARGED_TWO_WHEELERS_SQL).fetchall()[0][0])
     assert len(summary) == 4
+
+
+def test_report_reads_each_table_once_and_keeps_odd_rows(spark, tmp_path):
+    styles, colours = ("MOTORCYCLE", "SEDAN", None, "VAN"), ("RED", "BLU", None, "NA")
+    rows = {
+        "persons": [{"CRASH_ID": i % 9 or None, "UNIT_NBR": 1, "PRSN_NBR": i % 3 + 1, "PRSN_INJRY_SEV_ID": ("KILLED", None)[i % 2],
+                     "PRSN_GNDR_ID": ("MALE", "FEMALE", None)[i % 3], "PRSN_AGE": i % 20, "PRSN_ETHNICITY_ID": ("WHITE", None)[i % 2],
+                     "PRSN_ALC_RSLT_ID": "Positive", "DRVR_LIC_TYPE_ID": ("DRIVER LICENSE", "NA")[i % 4 == 0],
+                     "DRVR_LIC_STATE_ID": ("TX", None)[i % 5 == 0], "DRVR_ZIP": ("", "75001", "null")[i % 3]} for i in (*range(40), 1, 5, 5)],
+        "units": [{"CRASH_ID": i % 9 or None, "UNIT_NBR": 1, "VIN": f"V{i % 20}", "VEH_MAKE_ID": f"MAKE {i % 7}", "VEH_COLOR_ID": colours[i % 4],
+                   "VEH_LIC_STATE_ID": ("TX", "OK", None)[i % 3], "VEH_BODY_STYL_ID": styles[i % 4], "TOT_INJRY_CNT": i % 4, "DEATH_CNT": (1, None)[i % 5 == 0],
+                   "FIN_RESP_TYPE_ID": "LIABILITY INSURANCE POLICY", "VEH_DMAG_SCL_1_ID": "DAMAGED 6", "VEH_DMAG_SCL_2_ID": "DAMAGED 7"} for i in (*range(40), 1, 5, 5)],
+        "charges": [{"CRASH_ID": i % 7 or None, "UNIT_NBR": 1, "PRSN_NBR": i % 3 + 1, "CHARGE": ("SPEEDING", "", None)[i % 3]} for i in range(30)],
+        "damages": [{"CRASH_ID": i or None, "DAMAGED_PROPERTY": ("FENCE", "", None)[i % 3]} for i in range(5)],
+    }
+    plain, counted, read = [], [], []
+    for name, found in rows.items():
+        plain.append(spark.createDataFrame([tuple(r.get(c) for c in TABLES[name].fieldNames()) for r in found], TABLES[name]))
+        read.append(spark.sparkContext.accumulator(0))
+
+        def count(batches, seen=read[-1]):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        counted.append(plain[-1].mapInArrow(count, TABLES[name]))
+    want = answers(*plain)
+    summary = {r.metric: r.value for r in crash_report_tables(spark, *counted, str(tmp_path / "r")).collect()}
+    assert [r.value for r in read] == [len(r) for r in rows.values()]
+    for metric in PRINTED_ANSWERS:
+        assert summary[metric] == str(want[metric].first()[0])
+    for folder, name in SAVED_ANSWERS:
+        got = read_csv_text(spark, str(tmp_path / "r" / folder), nullValue="").collect()
+        assert [tuple(r) for r in got] == [tuple(None if v in (None, "") else str(v) for v in r) for r in want[name].collect()]
+        assert got
